@@ -23,7 +23,9 @@ def duck(sql: str, source_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
