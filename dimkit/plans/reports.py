@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from dimkit.functions.calendar import day_of, hour_minute_key
 from dimkit.operators.ranking import global_positions, top_k_per_group
 from dimkit.operators.scd2 import point_in_time
-from dimkit.plans.store import ARTIST_SPEC, CUSTOMER_SPEC, Star, current_versions, reference_fact
+from dimkit.plans.store import (
+    ARTIST_SPEC, CUSTOMER_SPEC, REFERENCE_FACT_SQL_CTE, STAR_SQL_CTES, Star, current_versions,
+    reference_fact,
+)
 
 
 def _amount() -> F.Column:
@@ -393,3 +396,220 @@ def invoice_total_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         "invoice_id", "header_total", F.col("line_total").cast("decimal(31,2)"), "line_count",
         (F.col("header_total") - F.col("line_total")).alias("difference"), "status")
+
+
+# --- the same questions as DuckDB SQL ----------------------------------------------------
+# Independent statements over views named like the landed extracts, built on
+# the star's common table expressions; the tests compare each report with its
+# statement.
+_W = "WITH " + STAR_SQL_CTES
+
+_FD = " fact_lines f JOIN date_dim d ON f.date_key = d.date_key "
+
+_SALE_CTE = """,
+sale AS (
+  SELECT l.invoice_line_id, l.unit_price, l.quantity, h.customer_id,
+         CAST(h.invoice_date AS DATE) AS sale_date
+  FROM lin l JOIN hdr h ON l.invoice_id = h.invoice_id
+  WHERE h.customer_id IS NOT NULL AND h.invoice_date IS NOT NULL)"""
+
+_IN_FORCE = ("v.eff_start_date <= {d} AND (v.eff_end_date IS NULL OR {d} < v.eff_end_date)")
+
+STAR_LATEST_SALES_SQL = _W + REFERENCE_FACT_SQL_CTE + """
+SELECT r.invoice_line_id, d.full_date, d.year_num, d.quarter_name, a.artist_name,
+       c.first_name || ' ' || c.last_name AS customer_name, c.country, r.total_sale_amt
+FROM ref_fact r JOIN date_dim d ON r.date_dim_key = d.date_key
+JOIN artist_dim a ON r.artist_key = a.artist_key
+JOIN customer_dim c ON r.customer_key = c.customer_key
+ORDER BY d.full_date DESC, r.invoice_line_id DESC LIMIT 10"""
+
+CALENDAR_ROLLUP_WEEKDAY_SQL = _W + f"""
+SELECT d.weekday_num, d.weekday_abbr, count(*) AS lines, count(DISTINCT f.invoice_id) AS invoices,
+       sum(f.line_amount) AS revenue
+FROM {_FD} GROUP BY d.weekday_num, d.weekday_abbr"""
+
+WEEKEND_VS_WEEKDAY_SQL = _W + f"""
+SELECT d.year_num, d.is_weekend, count(*) AS lines, sum(f.line_amount) AS revenue,
+       CAST(sum(f.line_amount) AS DOUBLE) / count(f.line_amount) AS avg_line_amount
+FROM {_FD} GROUP BY d.year_num, d.is_weekend"""
+
+DAILY_REVENUE_MOVING_AVERAGE_SQL = _W + f""",
+daily AS (SELECT d.full_date AS day, sum(f.line_amount) AS revenue FROM {_FD} GROUP BY 1),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+series AS (
+  SELECT c.full_date AS day, coalesce(x.revenue, 0) AS revenue
+  FROM date_dim c JOIN span s ON c.full_date BETWEEN s.lo AND s.hi
+  LEFT JOIN daily x ON x.day = c.full_date)
+SELECT day, revenue,
+       avg(CAST(revenue AS DOUBLE)) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS avg_7d
+FROM series"""
+
+RUNNING_REVENUE_MONTHLY_SQL = _W + f""",
+m AS (SELECT d.first_day_of_month AS month, d.year_num, sum(f.line_amount) AS revenue
+      FROM {_FD} GROUP BY 1, 2)
+SELECT month, year_num, revenue,
+       sum(revenue) OVER (PARTITION BY year_num ORDER BY month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_revenue
+FROM m"""
+
+SALES_BY_GENRE_MONTH_SQL = _W + f"""
+SELECT d.first_day_of_month AS month, f.genre_id, max(g.name) AS genre_name, count(*) AS lines,
+       sum(f.quantity) AS units, sum(f.line_amount) AS revenue
+FROM {_FD} LEFT JOIN genre g ON g.genre_id = f.genre_id
+GROUP BY 1, 2"""
+
+GENRE_YEAR_OVER_YEAR_SQL = _W + f""",
+y AS (SELECT f.genre_id, d.year_num, max(g.name) AS genre_name, sum(f.line_amount) AS revenue
+      FROM {_FD} LEFT JOIN genre g ON g.genre_id = f.genre_id GROUP BY 1, 2)
+SELECT a.genre_id, a.year_num, a.genre_name, a.revenue, b.revenue AS prior_revenue,
+       CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL
+            ELSE CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS growth
+FROM y a LEFT JOIN y b
+  ON a.genre_id IS NOT DISTINCT FROM b.genre_id AND b.year_num = a.year_num - 1"""
+
+_ARTIST_YEAR_CTE = """,
+ay AS (
+  SELECT f.artist_id, CAST(f.date_key // 10000 AS INTEGER) AS year_num, ca.artist_name,
+         count(*) AS lines, sum(f.quantity) AS units, count(DISTINCT f.customer_id) AS buyers,
+         sum(f.line_amount) AS revenue
+  FROM fact_lines f LEFT JOIN cur_art ca ON ca.artist_id = f.artist_id
+  GROUP BY 1, 2, 3)"""
+
+SALES_BY_ARTIST_YEAR_SQL = _W + _ARTIST_YEAR_CTE + " SELECT * FROM ay"
+
+TOP_ARTISTS_PER_YEAR_SQL = _W + _ARTIST_YEAR_CTE + """
+SELECT year_num, rank, artist_id, artist_name, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY year_num
+                               ORDER BY revenue DESC NULLS LAST, artist_id) AS rank
+  FROM ay) r
+WHERE rank <= 5"""
+
+TOP_TRACKS_SQL = _W + """,
+pt AS (SELECT track_id, sum(quantity) AS units, sum(line_amount) AS revenue
+       FROM fact_lines GROUP BY 1),
+rk AS (SELECT *, row_number() OVER (ORDER BY units DESC NULLS LAST, track_id) AS rank FROM pt)
+SELECT rk.rank, rk.track_id, t.name AS track_name, rk.units, rk.revenue
+FROM rk LEFT JOIN trk t ON t.track_id = rk.track_id WHERE rk.rank <= 10"""
+
+SALES_BY_HOUR_SQL = _W + """
+SELECT CAST(hour(invoice_date) AS INTEGER) AS hour_num, count(DISTINCT invoice_id) AS invoices,
+       count(*) AS lines, sum(line_amount) AS revenue,
+       count(*) FILTER (WHERE invoice_date = CAST(CAST(invoice_date AS DATE) AS TIMESTAMP))
+         AS midnight_lines
+FROM fact_lines GROUP BY 1"""
+
+POINT_IN_TIME_CUSTOMER_SQL = _W + _SALE_CTE + f"""
+SELECT s.invoice_line_id, s.customer_id, s.sale_date, v.customer_key,
+       v.eff_start_date AS version_start, v.city, v.country
+FROM sale s LEFT JOIN customer_dim v
+  ON v.customer_id = s.customer_id AND {_IN_FORCE.format(d='s.sale_date')}"""
+
+POINT_IN_TIME_ARTIST_SQL = _W + f""",
+al AS (
+  SELECT l.invoice_line_id, a.artist_id, CAST(h.invoice_date AS DATE) AS sale_date
+  FROM lin l JOIN hdr h ON l.invoice_id = h.invoice_id
+  JOIN trk t ON l.track_id = t.track_id JOIN alb a ON t.album_id = a.album_id
+  WHERE h.invoice_date IS NOT NULL AND a.artist_id IS NOT NULL)
+SELECT al.invoice_line_id, al.artist_id, al.sale_date, v.eff_start_date AS version_start,
+       v.artist_name
+FROM al LEFT JOIN artist_dim v
+  ON v.artist_id = al.artist_id AND {_IN_FORCE.format(d='al.sale_date')}"""
+
+REVENUE_BY_CUSTOMER_VERSION_SQL = _W + _SALE_CTE + f"""
+SELECT v.customer_id, v.eff_start_date, v.eff_end_date, v.city, v.country,
+       count(s.invoice_line_id) AS lines,
+       coalesce(sum(s.unit_price * s.quantity), 0) AS revenue
+FROM customer_dim v LEFT JOIN sale s
+  ON v.customer_id = s.customer_id AND {_IN_FORCE.format(d='s.sale_date')}
+GROUP BY v.customer_key, v.customer_id, v.eff_start_date, v.eff_end_date, v.city, v.country"""
+
+SUPPORT_REP_REVENUE_SQL = _W + _SALE_CTE + f"""
+SELECT v.employee_id, CAST(year(s.sale_date) AS INTEGER) AS year_num,
+       count(DISTINCT s.customer_id) AS customers, count(*) AS lines,
+       sum(s.unit_price * s.quantity) AS revenue
+FROM sale s LEFT JOIN customer_dim v
+  ON v.customer_id = s.customer_id AND {_IN_FORCE.format(d='s.sale_date')}
+GROUP BY 1, 2"""
+
+SALES_BY_QUARTER_COUNTRY_SQL = _W + f"""
+SELECT d.year_num, d.quarter_name, v.country, count(*) AS lines,
+       count(DISTINCT f.customer_id) AS customers, sum(f.line_amount) AS revenue
+FROM {_FD} LEFT JOIN customer_dim v
+  ON v.customer_id = f.customer_id AND {_IN_FORCE.format(d='d.full_date')}
+GROUP BY 1, 2, 3"""
+
+_CLV_CTE = """,
+kh AS (SELECT * FROM hdr WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+pl AS (SELECT invoice_id, count(*) AS n, sum(unit_price * quantity) AS spend
+       FROM lin GROUP BY invoice_id),
+clv AS (
+  SELECT kh.customer_id, min(kh.invoice_date) AS first_purchase,
+         max(kh.invoice_date) AS last_purchase, count(*) AS invoices,
+         coalesce(sum(pl.n), 0) AS lines, sum(pl.spend) AS spend, sum(kh.total) AS billed
+  FROM kh LEFT JOIN pl ON kh.invoice_id = pl.invoice_id GROUP BY kh.customer_id)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _W + _CLV_CTE + " SELECT * FROM clv"
+
+CUSTOMER_RFM_SQL = _W + _CLV_CTE + """,
+base AS (
+  SELECT customer_id, invoices, spend,
+         CAST(date_diff('day', CAST(last_purchase AS DATE), DATE '2025-01-01') AS INTEGER)
+           AS recency_days
+  FROM clv WHERE spend IS NOT NULL),
+scored AS (
+  SELECT *,
+    CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1)
+               / count(*) OVER ()) + 1 AS INTEGER) AS r_score,
+    CAST(floor(5 * (row_number() OVER (ORDER BY invoices, customer_id) - 1)
+               / count(*) OVER ()) + 1 AS INTEGER) AS f_score,
+    CAST(floor(5 * (row_number() OVER (ORDER BY spend, customer_id) - 1)
+               / count(*) OVER ()) + 1 AS INTEGER) AS m_score
+  FROM base)
+SELECT customer_id, recency_days, invoices, spend, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM scored"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _W + _CLV_CTE + """,
+km AS (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM kh),
+firsts AS (SELECT customer_id, min(month) AS m FROM km GROUP BY 1),
+news AS (SELECT m, count(*) AS n FROM firsts GROUP BY 1)
+SELECT km.month, count(DISTINCT km.customer_id) AS active_customers,
+       coalesce(max(news.n), 0) AS new_customers, count(*) AS invoices, sum(km.total) AS revenue
+FROM km LEFT JOIN news ON news.m = km.month GROUP BY km.month"""
+
+COHORT_RETENTION_SQL = _W + _CLV_CTE + """,
+act AS (SELECT DISTINCT customer_id, CAST(date_trunc('quarter', invoice_date) AS DATE) AS q
+        FROM kh),
+coh AS (SELECT customer_id, min(q) AS cq FROM act GROUP BY 1),
+sz AS (SELECT cq, count(*) AS n FROM coh GROUP BY 1)
+SELECT c.cq AS cohort_quarter,
+       CAST(((year(a.q) - year(c.cq)) * 12 + month(a.q) - month(c.cq)) // 3 AS INTEGER)
+         AS quarter_offset,
+       s.n AS cohort_size, count(*) AS active, CAST(count(*) AS DOUBLE) / s.n AS retention
+FROM act a JOIN coh c ON a.customer_id = c.customer_id JOIN sz s ON s.cq = c.cq
+GROUP BY 1, 2, 3"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = _W + """,
+pi AS (SELECT l.invoice_id, count(*) AS line_count, sum(l.quantity) AS units,
+              sum(l.unit_price * l.quantity) AS amount
+       FROM lin l WHERE l.invoice_id IN (SELECT invoice_id FROM hdr) GROUP BY 1)
+SELECT line_count, count(*) AS invoices, sum(units) AS total_units, sum(amount) AS revenue,
+       CAST(sum(units) AS DOUBLE) / count(*) AS avg_units
+FROM pi GROUP BY 1"""
+
+INVOICE_TOTAL_RECONCILE_SQL = _W + """,
+pl2 AS (SELECT invoice_id,
+               sum(CASE WHEN quantity IS NOT NULL THEN unit_price * quantity END) AS line_total,
+               count(*) AS line_count
+        FROM lin GROUP BY 1),
+x AS (SELECT h.invoice_id, h.total AS header_total, p.line_total,
+             coalesce(p.line_count, 0) AS line_count
+      FROM hdr h LEFT JOIN pl2 p ON h.invoice_id = p.invoice_id),
+y AS (SELECT *, header_total - line_total AS difference,
+             CASE WHEN header_total IS NULL THEN 'null_total'
+                  WHEN line_count = 0 THEN 'no_lines'
+                  WHEN line_total IS NULL OR line_total <> header_total THEN 'mismatch'
+             END AS status
+      FROM x)
+SELECT * FROM y WHERE status IS NOT NULL"""

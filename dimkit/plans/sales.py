@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from dimkit.plans.store import LINE_FACT_COLUMNS, Star, reference_fact
+from dimkit.plans.store import (
+    LINE_FACT_COLUMNS, REFERENCE_FACT_SQL_CTE, STAR_SQL_CTES, Star, reference_fact,
+)
 from dimkit.session import new_run_dir
 
 
@@ -62,3 +64,31 @@ def sales_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact as first designed: header total on each line, track id matched to
     album id, current versions, lines failing any match dropped."""
     return reference_fact(Star(spark, source_dir))
+
+
+# --- the same questions as DuckDB SQL ----------------------------------------------------
+SALES_FACT_LINE_GRAIN_SQL = "WITH " + STAR_SQL_CTES + """
+SELECT invoice_line_id, invoice_id, customer_id, customer_key, artist_id, artist_key, track_id,
+       date_key, line_amount, total_sale_amt
+FROM fact_lines
+"""
+
+SALES_FACT_LOAD_SQL = "WITH " + STAR_SQL_CTES + REFERENCE_FACT_SQL_CTE + " SELECT * FROM ref_fact"
+
+FACT_REJECTED_LINES_SQL = "WITH " + STAR_SQL_CTES + """
+SELECT * FROM (
+  SELECT l.invoice_line_id, l.invoice_id,
+         CASE WHEN h.invoice_id IS NULL THEN 'no_header'
+              WHEN cc.customer_id IS NULL THEN 'no_customer'
+              WHEN h.invoice_date IS NULL
+                OR CAST(h.invoice_date AS DATE) NOT BETWEEN DATE '2000-01-01'
+                                                        AND DATE '2099-12-31' THEN 'bad_date'
+              WHEN t.track_id IS NULL THEN 'no_track'
+              WHEN a.album_id IS NULL THEN 'no_album'
+              WHEN ca.artist_id IS NULL THEN 'no_artist' END AS reason
+  FROM lin l LEFT JOIN hdr h ON l.invoice_id = h.invoice_id
+  LEFT JOIN cur_cust cc ON h.customer_id = cc.customer_id
+  LEFT JOIN trk t ON l.track_id = t.track_id
+  LEFT JOIN alb a ON t.album_id = a.album_id
+  LEFT JOIN cur_art ca ON a.artist_id = ca.artist_id) x
+WHERE reason IS NOT NULL"""

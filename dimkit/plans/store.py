@@ -427,8 +427,16 @@ date_dim AS (
         FROM range(36525) r(i)) g)
 """
 
-LINE_FACT_SQL = "WITH " + STAR_SQL_CTES + """
-SELECT invoice_line_id, invoice_id, customer_id, customer_key, artist_id, artist_key, track_id,
-       date_key, line_amount, total_sale_amt
-FROM fact_lines
-"""
+# The first-design fact (one-hop track-to-album match, header total on every
+# line) as common table expressions following STAR_SQL_CTES.
+REFERENCE_FACT_SQL_CTE = """,
+ref_fact AS (
+  SELECT l.invoice_line_id, cc.customer_key, ca.artist_key, h.invoice_id,
+         CAST(year(h.invoice_date) * 10000 + month(h.invoice_date) * 100
+              + day(h.invoice_date) AS INTEGER) AS date_dim_key,
+         h.total AS total_sale_amt, h.invoice_id AS source_id
+  FROM lin l JOIN hdr h ON l.invoice_id = h.invoice_id
+  JOIN alb a ON l.track_id = a.album_id
+  JOIN cur_cust cc ON h.customer_id = cc.customer_id
+  JOIN cur_art ca ON a.artist_id = ca.artist_id
+  WHERE CAST(h.invoice_date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2099-12-31')"""

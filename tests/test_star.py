@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimkit.plans import dimensions, reports, store
+from dimkit.plans import dimensions, reports, sales, store
 from tests.oracle import assert_same, duck
 
 
@@ -12,7 +12,7 @@ from tests.oracle import assert_same, duck
 def test_line_fact_matches_sql(spark, folder, request):
     src = request.getfixturevalue(folder)
     star = store.Star(spark, src)
-    assert_same(star.fact, duck(store.LINE_FACT_SQL, src))
+    assert_same(star.fact, duck(sales.SALES_FACT_LINE_GRAIN_SQL, src))
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
