@@ -134,3 +134,54 @@ def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataF
                  .select("id_a", "id_b", "email",
                          F.when(F.col("_same"), F.lit("Y")).otherwise(F.lit("N"))
                          .alias("same_name")))
+
+
+# --- the same questions as DuckDB SQL ----------------------------------------------------
+TRACK_COPURCHASE_PAIRS_SQL = """
+WITH lin AS (SELECT * FROM invoice_line
+             QUALIFY row_number() OVER (PARTITION BY invoice_line_id
+                                        ORDER BY extract_date DESC) = 1),
+b AS (SELECT DISTINCT invoice_id, track_id FROM lin WHERE track_id IS NOT NULL),
+s AS (SELECT track_id, count(*) AS n FROM b GROUP BY track_id)
+SELECT x.track_id AS track_a, y.track_id AS track_b, count(*) AS support,
+       CAST(count(*) AS DOUBLE) / sa.n AS conf_a_to_b,
+       CAST(count(*) AS DOUBLE) / sb.n AS conf_b_to_a
+FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.track_id < y.track_id
+JOIN s sa ON sa.track_id = x.track_id JOIN s sb ON sb.track_id = y.track_id
+GROUP BY x.track_id, y.track_id, sa.n, sb.n
+HAVING count(*) >= 20"""
+
+CUSTOMER_DUPLICATE_CANDIDATES_SQL = r"""
+WITH r AS (
+  SELECT customer_id,
+         lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email,
+         lower(regexp_replace(first_name, '^\s+|\s+$', '', 'g')) AS f,
+         lower(regexp_replace(last_name, '^\s+|\s+$', '', 'g')) AS l
+  FROM customer_snapshot
+  WHERE load_date = (SELECT max(load_date) FROM customer_snapshot)
+    AND customer_id IS NOT NULL AND email IS NOT NULL)
+SELECT a.customer_id AS id_a, b.customer_id AS id_b, a.email,
+       CASE WHEN bool_or(coalesce(a.f = b.f AND a.l = b.l, false)) THEN 'Y' ELSE 'N' END
+         AS same_name
+FROM r a JOIN r b ON a.email = b.email AND a.customer_id < b.customer_id
+GROUP BY a.customer_id, b.customer_id, a.email"""
+
+# Exact answers that the approximate queries are checked against.
+EXACT_MONTHLY_BUYERS_SQL = """
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, billing_country,
+       count(DISTINCT customer_id) AS buyers
+FROM invoice WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+GROUP BY 1, 2"""
+
+EXACT_TRACK_LINES_SQL = """
+WITH lin AS (SELECT * FROM invoice_line
+             QUALIFY row_number() OVER (PARTITION BY invoice_line_id
+                                        ORDER BY extract_date DESC) = 1)
+SELECT track_id, count(*) AS lines, sum(count(*)) OVER () AS total
+FROM lin WHERE track_id IS NOT NULL GROUP BY track_id"""
+
+EXACT_YEAR_TOTALS_SQL = """
+WITH hdr AS (SELECT * FROM invoice
+             QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY extract_date DESC) = 1)
+SELECT CAST(year(invoice_date) AS INTEGER) AS year, total FROM hdr
+WHERE total IS NOT NULL AND invoice_date IS NOT NULL"""

@@ -201,3 +201,100 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(F.lit("invoice_line").alias("table_name"), "extract_date", "rows", "late_rows")
     return headers.unionByName(line_counts)
 
+
+
+# --- the same questions as DuckDB SQL ----------------------------------------------------
+# Generated from the declared schemas: one SELECT per table (and column), stacked.
+def _text_columns(name: str) -> list[str]:
+    return [f.name for f in LANDED_TABLES[name].schema.fields
+            if isinstance(f.dataType, T.StringType)]
+
+
+STAGING_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} = '') AS empties,
+       count(*) FILTER (WHERE {c} <> regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) AS padded,
+       CAST(max(length({c})) AS INTEGER) AS max_chars,
+       {f"count(*) FILTER (WHERE length({c}) > {DECLARED_LENGTHS[t][c]})"
+        if c in DECLARED_LENGTHS.get(t, {}) else "0"} AS over_length
+FROM {t}"""
+    for t in _PROFILED for c in _text_columns(t))
+
+
+def _duplicate_sql(name: str, suffix: str = "", whole: bool = False) -> str:
+    table = LANDED_TABLES[name]
+    load = "CAST(NULL AS DATE)" if whole or not table.load_column else table.load_column
+    cols = ", ".join(table.columns)
+    return f"""SELECT '{name}{suffix}' AS table_name, ld AS load_date, sum(copies) AS rows,
+       count(*) AS distinct_rows, count(DISTINCT k) AS distinct_keys,
+       coalesce(sum(copies) FILTER (WHERE k IS NULL), 0) AS null_keys,
+       (SELECT count(*) FROM (
+          SELECT ld2, k2 FROM (SELECT {load} AS ld2, {table.key} AS k2, {cols}
+                               FROM {name} GROUP BY ALL) v
+          WHERE k2 IS NOT NULL GROUP BY ld2, k2 HAVING count(*) > 1) c
+        WHERE c.ld2 IS NOT DISTINCT FROM g.ld) AS conflicting_keys
+FROM (SELECT {load} AS ld, {table.key} AS k, count(*) AS copies FROM {name}
+      GROUP BY {load}, {cols}) g
+GROUP BY ld"""
+
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    [_duplicate_sql(n) for n in ("artist_snapshot", "customer_snapshot", "album", "track",
+                                 "invoice", "invoice_line", "genre")]
+    + [_duplicate_sql("invoice", "_all", True), _duplicate_sql("invoice_line", "_all", True)])
+
+ORPHAN_REFERENCE_REPORT_SQL = """
+WITH inv AS (SELECT * FROM invoice WHERE invoice_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY extract_date DESC) = 1),
+lin AS (SELECT * FROM invoice_line WHERE invoice_line_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY extract_date DESC) = 1),
+trk AS (SELECT * FROM track QUALIFY row_number() OVER (PARTITION BY track_id) = 1),
+alb AS (SELECT * FROM album QUALIFY row_number() OVER (PARTITION BY album_id) = 1)
+SELECT 'invoice.customer_id' AS relationship, count(*) AS children,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_refs,
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN
+                        (SELECT customer_id FROM customer_snapshot
+                         WHERE customer_id IS NOT NULL)) AS orphans
+FROM inv
+UNION ALL
+SELECT 'invoice_line.invoice_id', count(*), count(*) FILTER (WHERE invoice_id IS NULL),
+       count(*) FILTER (WHERE invoice_id IS NOT NULL AND invoice_id NOT IN
+                        (SELECT invoice_id FROM invoice WHERE invoice_id IS NOT NULL))
+FROM lin
+UNION ALL
+SELECT 'invoice_line.track_id', count(*), count(*) FILTER (WHERE track_id IS NULL),
+       count(*) FILTER (WHERE track_id IS NOT NULL AND track_id NOT IN
+                        (SELECT track_id FROM track WHERE track_id IS NOT NULL))
+FROM lin
+UNION ALL
+SELECT 'track.album_id', count(*), count(*) FILTER (WHERE album_id IS NULL),
+       count(*) FILTER (WHERE album_id IS NOT NULL AND album_id NOT IN
+                        (SELECT album_id FROM album WHERE album_id IS NOT NULL))
+FROM trk
+UNION ALL
+SELECT 'track.genre_id', count(*), count(*) FILTER (WHERE genre_id IS NULL),
+       count(*) FILTER (WHERE genre_id IS NOT NULL AND genre_id NOT IN
+                        (SELECT genre_id FROM genre WHERE genre_id IS NOT NULL))
+FROM trk
+UNION ALL
+SELECT 'album.artist_id', count(*), count(*) FILTER (WHERE artist_id IS NULL),
+       count(*) FILTER (WHERE artist_id IS NOT NULL AND artist_id NOT IN
+                        (SELECT artist_id FROM artist_snapshot WHERE artist_id IS NOT NULL))
+FROM alb"""
+
+_EXPECTED_LOAD_SQL = ("CASE " + " ".join(
+    f"WHEN CAST({{d}} AS DATE) < DATE '{d}' THEN DATE '{d}'" for d in LOAD_DATES) + " END")
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH hdr AS (SELECT * FROM invoice WHERE invoice_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY extract_date DESC) = 1)
+SELECT 'invoice' AS table_name, extract_date, count(*) AS rows,
+       count(*) FILTER (WHERE extract_date > {_EXPECTED_LOAD_SQL.format(d='invoice_date')})
+         AS late_rows
+FROM invoice GROUP BY extract_date
+UNION ALL
+SELECT 'invoice_line', l.extract_date, count(*),
+       count(*) FILTER (WHERE l.extract_date > {_EXPECTED_LOAD_SQL.format(d='h.invoice_date')})
+FROM invoice_line l LEFT JOIN hdr h ON l.invoice_id = h.invoice_id
+GROUP BY l.extract_date"""

@@ -31,7 +31,7 @@ from dimkit.operators.dedup import latest_per_key
 from dimkit.operators.scd2 import Scd2Spec, apply_load
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
-    ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, Landed, calendar, clock, resolve_lines,
+    ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock, resolve_lines,
     staged_artists, staged_customers,
 )
 from dimkit.session import new_run_dir
@@ -270,3 +270,60 @@ def fact_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
     was first loaded and never rebound."""
     wh = run_all_loads(spark, source_dir)
     return wh.fact()
+
+
+# --- the same questions as DuckDB SQL ----------------------------------------------------
+# The incremental fact stated directly: for every run date e and every line
+# landed by e (its latest extract up to e), resolve it against the header as
+# of e and the versions in force on e; a line is loaded by the first run at
+# which it resolves.
+_INCREMENTAL_CTES = """,
+runs AS (SELECT DISTINCT load_date AS e FROM customer_snapshot
+         UNION SELECT DISTINCT load_date FROM artist_snapshot
+         UNION SELECT DISTINCT extract_date FROM invoice
+         UNION SELECT DISTINCT extract_date FROM invoice_line),
+cand AS (
+  SELECT r.e, l.* FROM runs r JOIN invoice_line l ON l.extract_date <= r.e
+  QUALIFY row_number() OVER (PARTITION BY r.e, l.invoice_line_id ORDER BY l.extract_date DESC) = 1),
+hd AS (
+  SELECT r.e, h.* FROM runs r JOIN invoice h ON h.extract_date <= r.e
+  QUALIFY row_number() OVER (PARTITION BY r.e, h.invoice_id ORDER BY h.extract_date DESC) = 1),
+resolved AS (
+  SELECT c.e, c.invoice_line_id, c.invoice_id, h.customer_id, cd.customer_key, a.artist_id,
+         ad.artist_key,
+         CAST(year(h.invoice_date) * 10000 + month(h.invoice_date) * 100
+              + day(h.invoice_date) AS INTEGER) AS date_key,
+         c.unit_price * c.quantity AS line_amount, h.total AS total_sale_amt
+  FROM cand c JOIN hd h ON h.e = c.e AND h.invoice_id = c.invoice_id
+  JOIN customer_dim cd ON cd.customer_id = h.customer_id AND cd.eff_start_date <= c.e
+   AND (cd.eff_end_date IS NULL OR c.e < cd.eff_end_date)
+  JOIN trk t ON t.track_id = c.track_id
+  JOIN alb a ON a.album_id = t.album_id
+  JOIN artist_dim ad ON ad.artist_id = a.artist_id AND ad.eff_start_date <= c.e
+   AND (ad.eff_end_date IS NULL OR c.e < ad.eff_end_date)
+  WHERE CAST(h.invoice_date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2099-12-31'),
+inc_fact AS (
+  SELECT invoice_line_id, invoice_id, customer_id, customer_key, artist_id, artist_key, date_key,
+         line_amount, total_sale_amt, e AS loaded_on
+  FROM resolved
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY e) = 1),
+run_counts AS (
+  SELECT r.e AS load_date, 'date_dim' AS table_name, 36525 AS row_count FROM runs r
+  UNION ALL SELECT r.e, 'time_dim', 1440 FROM runs r
+  UNION ALL SELECT r.e, 'customer_dim',
+    (SELECT count(*) FROM customer_dim d WHERE d.eff_start_date <= r.e) FROM runs r
+  UNION ALL SELECT r.e, 'artist_dim',
+    (SELECT count(*) FROM artist_dim d WHERE d.eff_start_date <= r.e) FROM runs r
+  UNION ALL SELECT r.e, 'sales_fact',
+    (SELECT count(*) FROM inc_fact f WHERE f.loaded_on <= r.e) FROM runs r)"""
+
+FACT_INCREMENTAL_APPEND_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + \
+    " SELECT * FROM inc_fact"
+
+STAR_LOAD_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + " SELECT * FROM run_counts"
+
+STAR_LOAD_RESTART_SQL = STAR_LOAD_SQL
+
+STAR_ROW_COUNTS_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + """
+SELECT table_name, row_count FROM run_counts WHERE load_date = (SELECT max(e) FROM runs)
+ORDER BY table_name"""
