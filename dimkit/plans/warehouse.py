@@ -277,7 +277,7 @@ def fact_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
 # landed by e (its latest extract up to e), resolve it against the header as
 # of e and the versions in force on e; a line is loaded by the first run at
 # which it resolves.
-_INCREMENTAL_CTES = """,
+INCREMENTAL_SQL_CTES = """,
 runs AS (SELECT DISTINCT load_date AS e FROM customer_snapshot
          UNION SELECT DISTINCT load_date FROM artist_snapshot
          UNION SELECT DISTINCT extract_date FROM invoice
@@ -317,13 +317,13 @@ run_counts AS (
   UNION ALL SELECT r.e, 'sales_fact',
     (SELECT count(*) FROM inc_fact f WHERE f.loaded_on <= r.e) FROM runs r)"""
 
-FACT_INCREMENTAL_APPEND_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + \
+FACT_INCREMENTAL_APPEND_SQL = "WITH " + STAR_SQL_CTES + INCREMENTAL_SQL_CTES + \
     " SELECT * FROM inc_fact"
 
-STAR_LOAD_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + " SELECT * FROM run_counts"
+STAR_LOAD_SQL = "WITH " + STAR_SQL_CTES + INCREMENTAL_SQL_CTES + " SELECT * FROM run_counts"
 
 STAR_LOAD_RESTART_SQL = STAR_LOAD_SQL
 
-STAR_ROW_COUNTS_SQL = "WITH " + STAR_SQL_CTES + _INCREMENTAL_CTES + """
+STAR_ROW_COUNTS_SQL = "WITH " + STAR_SQL_CTES + INCREMENTAL_SQL_CTES + """
 SELECT table_name, row_count FROM run_counts WHERE load_date = (SELECT max(e) FROM runs)
 ORDER BY table_name"""
