@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_rounds: int = 10000, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 10000, check_every: int = 5) -> DataFrame:
     """(vertex, rank) of an undirected weighted graph: the fixed point of
     rank(v) = (1 - d)/n + d * sum over neighbours u of rank(u) * w(u,v) / W(u),
     where W(u) is the sum of u's edge weights. Every vertex must have an edge.

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,7 +117,8 @@ def latest_start(dim: DataFrame, spec: Scd2Spec) -> dt.date | None:
 def apply_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
                load_date: dt.date | str, *, source_id: str = "",
                loaded_at: dt.datetime | None = None,
-               rejected_keys: DataFrame | None = None) -> DataFrame:
+               rejected_keys: DataFrame | None = None,
+               keep_join: list | None = None) -> DataFrame:
     """The dimension after applying one load's accepted staged rows.
 
     ``staged`` holds at most one row per natural key, none NULL (see
@@ -131,7 +133,9 @@ def apply_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
 
     New versions get surrogate keys after the largest existing one, ascending
     with the natural key. A load date earlier than the latest version start
-    is refused; re-applying the same load changes nothing.
+    is refused; re-applying the same load changes nothing. When ``keep_join``
+    is a list, the classified join is cached and appended to it, for the
+    caller to release after writing the result (see ``write_load``).
     """
     load_date = _as_date(load_date)
     loaded_at = loaded_at or default_loaded_at(load_date)
@@ -165,6 +169,10 @@ def apply_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
         closed = in_cur & ~in_stg & F.col("_rejected").isNull()
     classified = joined.withColumns({
         "_changed": changed, "_closed": closed, "_in_cur": in_cur, "_in_stg": in_stg})
+    if keep_join is not None:
+        # Every output branch and the key numbering read the classified join.
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        keep_join.append(classified)
 
     # Current versions that stay open, with Type 1 columns overwritten in place.
     keep = classified.filter(F.col("_in_cur") & ~F.col("_changed") & ~F.col("_closed"))
@@ -188,6 +196,22 @@ def apply_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
     return history.unionByName(kept).unionByName(expired).unionByName(opened)
 
 
+def write_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
+               load_date: dt.date | str, path: str, **options) -> None:
+    """Apply one load and write the resulting dimension to ``path``.
+
+    The join of current versions with the staged rows is computed once and
+    cached while the key numbering and the write read it, then released.
+    """
+    kept: list = []
+    result = apply_load(dim, staged, spec, load_date, keep_join=kept, **options)
+    try:
+        result.write.mode("overwrite").parquet(path)
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def open_versions(rows: DataFrame, spec: Scd2Spec, load_date: dt.date, source_id: str,
                   loaded_at: dt.datetime, start_key: int) -> DataFrame:
     """New current versions starting at ``load_date``, keyed after ``start_key``."""
@@ -248,6 +272,8 @@ def backfill(accepted: DataFrame, spec: Scd2Spec, *, load_column: str = "load_da
         })
     if not keyed:
         return versions.withColumn(spec.surrogate, F.lit(None).cast("long")).select(*spec.columns)
+    # Key numbering reads the versions twice (ranges, then numbers); keep them.
+    versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     return dense_keys(versions, order=spec.key, key=spec.surrogate, group=spec.start) \
         .select(*spec.columns)
 

@@ -20,7 +20,7 @@ from dimkit.functions.hashing import row_hash as fingerprint
 from dimkit.operators.changes import merge_upsert
 from dimkit.operators.dedup import accept_snapshot, conflicting_keys, rejected_rows
 from dimkit.operators.keys import audit_columns
-from dimkit.operators.scd2 import Scd2Spec, apply_load, as_of_versions, in_force
+from dimkit.operators.scd2 import Scd2Spec, as_of_versions, in_force, write_load
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, STAR_SQL_CTES, Landed, Star, staged_artists,
     staged_customers,
@@ -48,9 +48,8 @@ def build_history(spark: SparkSession, snapshot: DataFrame, key: str, stage, spe
     for d in load_dates(snapshot):
         staged = accepted.filter(F.col("load_date") == F.lit(d)).drop("load_date")
         rejected = bad.filter(F.col("load_date") == F.lit(d)) if bad is not None else None
-        nxt = apply_load(dim, staged, spec, d, source_id=source_id, rejected_keys=rejected)
         path = f"{out_dir}/load_date={d.isoformat()}"
-        nxt.write.mode("overwrite").parquet(path)
+        write_load(dim, staged, spec, d, path, source_id=source_id, rejected_keys=rejected)
         dim = spark.read.parquet(path)
     return dim
 

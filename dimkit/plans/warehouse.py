@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkit.operators.dedup import latest_per_key
-from dimkit.operators.scd2 import Scd2Spec, apply_load
+from dimkit.operators.scd2 import Scd2Spec, write_load
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock, resolve_lines,
@@ -138,9 +138,9 @@ class Warehouse:
     def _apply(self, name: str, spec: Scd2Spec, accepted: DataFrame, load_date: dt.date) -> None:
         staged = accepted.filter(F.col("load_date") == F.lit(load_date)).drop("load_date")
         previous = self._previous_dimension(name, load_date)
-        nxt = apply_load(previous, staged, spec, load_date, source_id=self.source_id)
-        nxt.write.mode("overwrite").parquet(
-            self._path(name, f"load_date={load_date.isoformat()}"))
+        write_load(previous, staged, spec, load_date,
+                   self._path(name, f"load_date={load_date.isoformat()}"),
+                   source_id=self.source_id)
 
     def _step_customer_dim(self, load_date: dt.date) -> None:
         accepted, _ = staged_customers(self.landed.customer_snapshot)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.operators.scd2 import apply_load
+from dimkit.operators.scd2 import write_load
 from dimkit.plans.sales import read_if_exists
 from dimkit.plans.store import CUSTOMER_SPEC, SOURCE_TAG, Landed, staged_customers
 from dimkit.plans.warehouse import Warehouse
@@ -52,9 +52,8 @@ class SnapshotApply:
             rows = batch.filter(F.col("load_date") == F.lit(d))
             accepted, _ = staged_customers(rows)
             previous = self.dimension(applied[-1]) if applied else None
-            nxt = apply_load(previous, accepted.drop("load_date"), CUSTOMER_SPEC, d,
-                             source_id=self.source_id)
-            nxt.write.mode("overwrite").parquet(f"{self.out_dir}/dim/load_date={d.isoformat()}")
+            write_load(previous, accepted.drop("load_date"), CUSTOMER_SPEC, d,
+                       f"{self.out_dir}/dim/load_date={d.isoformat()}", source_id=self.source_id)
             self.spark.createDataFrame([(d,)], "load_date date").write.mode("append") \
                 .parquet(f"{self.out_dir}/_applied")
 
