@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from dimkit.functions.calendar import day_of
 from dimkit.operators.dedup import latest_per_key
-from dimkit.plans.store import ARTIST_SPEC, CUSTOMER_SPEC, Landed
-from dimkit.plans.warehouse import load_dates_of, run_all_loads
+from dimkit.plans.store import ARTIST_SPEC, CUSTOMER_SPEC, STAR_SQL_CTES, Landed
+from dimkit.plans.warehouse import INCREMENTAL_SQL_CTES, load_dates_of, run_all_loads
 from dimkit.sources.catalog import DECLARED_LENGTHS, LANDED_TABLES, LOAD_DATES
 
 
@@ -298,3 +298,39 @@ SELECT 'invoice_line', l.extract_date, count(*),
        count(*) FILTER (WHERE l.extract_date > {_EXPECTED_LOAD_SQL.format(d='h.invoice_date')})
 FROM invoice_line l LEFT JOIN hdr h ON l.invoice_id = h.invoice_id
 GROUP BY l.extract_date"""
+
+STAR_KEY_AUDIT_SQL = "WITH " + STAR_SQL_CTES + INCREMENTAL_SQL_CTES + """,
+clock AS (SELECT CAST(i AS INTEGER) AS time_key FROM range(1440) r(i)),
+keyed AS (
+  SELECT 'date_dim.date_key' AS t, CAST(date_key AS BIGINT) AS k FROM date_dim
+  UNION ALL SELECT 'time_dim.time_key', time_key FROM clock
+  UNION ALL SELECT 'customer_dim.customer_key', customer_key FROM customer_dim
+  UNION ALL SELECT 'artist_dim.artist_key', artist_key FROM artist_dim
+  UNION ALL SELECT 'sales_fact.invoice_line_id', invoice_line_id FROM inc_fact),
+counted AS (SELECT t, k, count(*) AS n FROM keyed GROUP BY t, k),
+tables AS (SELECT DISTINCT t FROM keyed)
+SELECT 'null_key' AS check_name, t AS table_name,
+       (SELECT count(*) FROM keyed x WHERE x.t = tables.t AND x.k IS NULL) AS violations
+FROM tables
+UNION ALL
+SELECT 'duplicate_key', t,
+       (SELECT coalesce(sum(n), 0) FROM counted c WHERE c.t = tables.t AND c.k IS NOT NULL
+          AND c.n > 1)
+FROM tables
+UNION ALL
+SELECT 'orphan_key', 'sales_fact.customer_key', count(*) FROM inc_fact f
+WHERE f.customer_key NOT IN (SELECT customer_key FROM customer_dim)
+UNION ALL
+SELECT 'orphan_key', 'sales_fact.artist_key', count(*) FROM inc_fact f
+WHERE f.artist_key NOT IN (SELECT artist_key FROM artist_dim)
+UNION ALL
+SELECT 'orphan_key', 'sales_fact.date_key', count(*) FROM inc_fact f
+WHERE f.date_key NOT IN (SELECT date_key FROM date_dim)
+UNION ALL
+SELECT 'current_not_one', 'customer_dim.customer_id', count(*) FROM (
+  SELECT customer_id FROM customer_dim GROUP BY customer_id
+  HAVING count(*) FILTER (WHERE is_active = 'Y') <> 1) x
+UNION ALL
+SELECT 'current_not_one', 'artist_dim.artist_id', count(*) FROM (
+  SELECT artist_id FROM artist_dim GROUP BY artist_id
+  HAVING count(*) FILTER (WHERE is_current = 'Y') <> 1) x"""
