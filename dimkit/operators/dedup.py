@@ -20,6 +20,7 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
     Rows equal in key and order value must be copies of each other (the
     landed tables promise this for their extract date); the struct maximum
     then picks one of them. Rows with a NULL key are kept as their own group.
+    Every column rides in the struct, so project to the columns needed first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]

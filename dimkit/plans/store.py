@@ -137,9 +137,14 @@ def clock(spark: SparkSession) -> DataFrame:
 
 # --- sales -----------------------------------------------------------------------
 
-def headers(invoice: DataFrame) -> DataFrame:
+# Header columns the star and its reports read; projecting them before the
+# per-key reduction keeps the billing address columns out of the scan.
+HEADER_COLUMNS = ("invoice_id", "customer_id", "invoice_date", "total", "extract_date")
+
+
+def headers(invoice: DataFrame, columns: tuple[str, ...] = HEADER_COLUMNS) -> DataFrame:
     """One invoice header per invoice_id: its latest extract."""
-    return latest_per_key(invoice, "invoice_id", "extract_date")
+    return latest_per_key(invoice.select(*columns), "invoice_id", "extract_date")
 
 
 def lines(invoice_line: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ from dimkit.operators.dedup import latest_per_key
 from dimkit.operators.scd2 import Scd2Spec, write_load
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
-    ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock, resolve_lines,
+    ARTIST_SPEC, CUSTOMER_SPEC, HEADER_COLUMNS, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock,
+    resolve_lines,
     staged_artists, staged_customers,
 )
 from dimkit.session import new_run_dir
@@ -158,8 +159,8 @@ class Warehouse:
         stored = self.fact(before=load_date)
         if stored is not None:
             lines = lines.join(stored.select("invoice_line_id"), "invoice_line_id", "left_anti")
-        headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= as_of),
-                                 "invoice_id", "extract_date")
+        headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= as_of)
+                                 .select(*HEADER_COLUMNS), "invoice_id", "extract_date")
         resolved = resolve_lines(lines, headers, self.landed.track, self.landed.album,
                                  self.dimension("customer_dim", load_date),
                                  self.dimension("artist_dim", load_date))

@@ -55,7 +55,15 @@ def work_root(spark: SparkSession) -> str:
     local-mode session gets a fresh temporary folder; a cluster session is
     refused, since a machine-local folder is not shared.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A session without a local SparkContext (Spark Connect): only the
+        # configuration can name the folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("no shared work folder: set spark.checkpoint.dir")
+        return configured.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
@@ -65,8 +73,8 @@ def work_root(spark: SparkSession) -> str:
         # A local-mode session runs on one machine, where its own temporary
         # folder is reachable by every task.
         configured = tempfile.mkdtemp(prefix="dimkit-work-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
