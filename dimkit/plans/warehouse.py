@@ -8,8 +8,9 @@ Folder layout under the warehouse root:
   load and the snapshot of D (so rerunning D rewrites the same rows);
 * ``sales_fact/loaded_on=D``: lines first loaded by run D, partitioned by
   sale year inside; a line id already stored by an earlier run is skipped;
-* ``sales_fact_rejected/loaded_on=D``: lines run D could not resolve, with
-  the first failing test;
+* ``sales_fact_rejected/loaded_on=D``: lines run D could not resolve, whole,
+  with the first failing test; the next run retries them with the lines
+  landed since, so no run reads older extracts again;
 * ``_progress``: one row per (load date, step) completed.
 
 A stopped run is resumed by running the same load date again: completed
@@ -36,6 +37,7 @@ from dimkit.plans.store import (
     staged_artists, staged_customers,
 )
 from dimkit.session import new_run_dir
+from dimkit.sources.catalog import INVOICE_LINE
 
 STEPS = ("date_dim", "time_dim", "customer_dim", "artist_dim", "sales_fact")
 
@@ -54,6 +56,11 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
+# Lines a run could not resolve: the whole landed line and the first failing test.
+REJECTED_SCHEMA = T.StructType(INVOICE_LINE.schema.fields
+                               + [T.StructField("reason", T.StringType())])
+
+
 class LoadStopped(Exception):
     """Raised when a run is asked to stop after a given step."""
 
@@ -152,10 +159,24 @@ class Warehouse:
         self._apply("artist_dim", ARTIST_SPEC, accepted, load_date)
 
     def _step_sales_fact(self, load_date: dt.date) -> None:
-        """Append the lines landed up to this load that resolve and are not yet stored."""
+        """Append the lines landed up to this load that resolve and are not yet stored.
+
+        The candidates are the lines landed since the previous run plus that
+        run's rejected lines (kept whole, with their reason), which are
+        exactly the earlier lines not yet in the fact; older extracts are
+        not read again.
+        """
         as_of = F.lit(load_date)
-        lines = latest_per_key(self.landed.invoice_line.filter(F.col("extract_date") <= as_of),
-                               "invoice_line_id", "extract_date")
+        landed = self.landed.invoice_line.filter(F.col("extract_date") <= as_of)
+        earlier = [d for d in self.completed_loads("sales_fact") if d < load_date]
+        if earlier:
+            previous = earlier[-1]
+            pending = (self.spark.read.schema(REJECTED_SCHEMA)
+                       .parquet(self._path("sales_fact_rejected",
+                                           f"loaded_on={previous.isoformat()}"))
+                       .select(*INVOICE_LINE.columns))
+            landed = landed.filter(F.col("extract_date") > F.lit(previous)).unionByName(pending)
+        lines = latest_per_key(landed, "invoice_line_id", "extract_date")
         stored = self.fact(before=load_date)
         if stored is not None:
             lines = lines.join(stored.select("invoice_line_id"), "invoice_line_id", "left_anti")
@@ -175,7 +196,7 @@ class Warehouse:
                  .write.mode("overwrite").partitionBy("year")
                  .parquet(self._path("sales_fact", tag)))
         (resolved.filter(F.col("reason").isNotNull())
-                 .select("invoice_line_id", "invoice_id", "reason")
+                 .select(*INVOICE_LINE.columns, "reason")
                  .write.mode("overwrite").parquet(self._path("sales_fact_rejected", tag)))
         resolved.unpersist()
 
