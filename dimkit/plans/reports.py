@@ -18,8 +18,8 @@ from dimkit.functions.calendar import day_of, hour_minute_key
 from dimkit.operators.ranking import global_positions, top_k_per_group
 from dimkit.operators.scd2 import point_in_time
 from dimkit.plans.store import (
-    ARTIST_SPEC, CUSTOMER_SPEC, REFERENCE_FACT_SQL_CTE, STAR_SQL_CTES, Star, current_versions,
-    reference_fact,
+    ARTIST_SPEC, CUSTOMER_SPEC, FIRST_DESIGN_FACT_SQL_CTE, STAR_SQL_CTES, Star, current_versions,
+    first_design_fact,
 )
 
 
@@ -33,7 +33,7 @@ def star_latest_sales(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     """The k latest sales of the first-design fact, joined to date, artist and
     customer dimensions on surrogate keys (any version), ties broken by line id."""
     star = Star(spark, source_dir)
-    fact = reference_fact(star)
+    fact = first_design_fact(star)
     d = star.date_dim.select(F.col("date_key").alias("date_dim_key"), "full_date", "year_num",
                              "quarter_name")
     a = star.artist_dim.select("artist_key", "artist_name")
@@ -415,10 +415,10 @@ sale AS (
 
 _IN_FORCE = ("v.eff_start_date <= {d} AND (v.eff_end_date IS NULL OR {d} < v.eff_end_date)")
 
-STAR_LATEST_SALES_SQL = _W + REFERENCE_FACT_SQL_CTE + """
+STAR_LATEST_SALES_SQL = _W + FIRST_DESIGN_FACT_SQL_CTE + """
 SELECT r.invoice_line_id, d.full_date, d.year_num, d.quarter_name, a.artist_name,
        c.first_name || ' ' || c.last_name AS customer_name, c.country, r.total_sale_amt
-FROM ref_fact r JOIN date_dim d ON r.date_dim_key = d.date_key
+FROM design_fact r JOIN date_dim d ON r.date_dim_key = d.date_key
 JOIN artist_dim a ON r.artist_key = a.artist_key
 JOIN customer_dim c ON r.customer_key = c.customer_key
 ORDER BY d.full_date DESC, r.invoice_line_id DESC LIMIT 10"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dimkit.plans.store import (
-    LINE_FACT_COLUMNS, REFERENCE_FACT_SQL_CTE, STAR_SQL_CTES, Star, reference_fact,
+    LINE_FACT_COLUMNS, FIRST_DESIGN_FACT_SQL_CTE, STAR_SQL_CTES, Star, first_design_fact,
 )
 from dimkit.session import new_run_dir
 
@@ -63,7 +63,7 @@ def fact_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact as first designed: header total on each line, track id matched to
     album id, current versions, lines failing any match dropped."""
-    return reference_fact(Star(spark, source_dir))
+    return first_design_fact(Star(spark, source_dir))
 
 
 # --- the same questions as DuckDB SQL ----------------------------------------------------
@@ -73,7 +73,7 @@ SELECT invoice_line_id, invoice_id, customer_id, customer_key, artist_id, artist
 FROM fact_lines
 """
 
-SALES_FACT_LOAD_SQL = "WITH " + STAR_SQL_CTES + REFERENCE_FACT_SQL_CTE + " SELECT * FROM ref_fact"
+SALES_FACT_LOAD_SQL = "WITH " + STAR_SQL_CTES + FIRST_DESIGN_FACT_SQL_CTE + " SELECT * FROM design_fact"
 
 FACT_REJECTED_LINES_SQL = "WITH " + STAR_SQL_CTES + """
 SELECT * FROM (

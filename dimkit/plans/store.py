@@ -323,7 +323,7 @@ class Star:
         return self.fact_lines.join(F.broadcast(self.date_dim), "date_key")
 
 
-def reference_fact(star: Star) -> DataFrame:
+def first_design_fact(star: Star) -> DataFrame:
     """The fact as first designed: header total on every line, and the line's
     track id matched directly against album ids (one hop, no track table).
 
@@ -434,8 +434,8 @@ date_dim AS (
 
 # The first-design fact (one-hop track-to-album match, header total on every
 # line) as common table expressions following STAR_SQL_CTES.
-REFERENCE_FACT_SQL_CTE = """,
-ref_fact AS (
+FIRST_DESIGN_FACT_SQL_CTE = """,
+design_fact AS (
   SELECT l.invoice_line_id, cc.customer_key, ca.artist_key, h.invoice_id,
          CAST(year(h.invoice_date) * 10000 + month(h.invoice_date) * 100
               + day(h.invoice_date) AS INTEGER) AS date_dim_key,
