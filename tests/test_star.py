@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimkit.plans import dimensions, reports, sales, store
+from dimkit.plans import dimensions, sales, store
 from tests.oracle import assert_same, duck
 
 
