@@ -8,12 +8,14 @@ first failing test.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dimkit.plans.store import (
-    LINE_FACT_COLUMNS, FIRST_DESIGN_FACT_SQL_CTE, STAR_SQL_CTES, Star, first_design_fact,
+    FIRST_DESIGN_FACT_SQL_CTE, LINE_FACT_COLUMNS, STAR_SQL_CTES, Star, first_design_fact,
+    line_fact, rejected_lines,
 )
 from dimkit.session import new_run_dir
 
@@ -39,12 +41,18 @@ def load_line_fact(spark: SparkSession, star: Star, fact_dir: str, rejects_dir:
     Returns the fact as stored after the load.
     """
     existing = read_if_exists(spark, fact_dir)
-    new_rows = star.fact
-    if existing is not None:
-        new_rows = new_rows.join(existing.select("invoice_line_id"), "invoice_line_id", "left_anti")
-    (new_rows.withColumn("year", year_of_key())
-             .write.mode("append").partitionBy("year").parquet(fact_dir))
-    star.rejected.write.mode("overwrite").parquet(rejects_dir)
+    # The fact and the rejects are two filters of the same resolved lines.
+    resolved = star.resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_rows = line_fact(resolved)
+        if existing is not None:
+            new_rows = new_rows.join(existing.select("invoice_line_id"), "invoice_line_id",
+                                     "left_anti")
+        (new_rows.withColumn("year", year_of_key())
+                 .write.mode("append").partitionBy("year").parquet(fact_dir))
+        rejected_lines(resolved).write.mode("overwrite").parquet(rejects_dir)
+    finally:
+        resolved.unpersist()
     return spark.read.parquet(fact_dir).select(*LINE_FACT_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +32,18 @@ def stage_table(df: DataFrame, table: LandedTable, staging_dir: str,
 
     Returns per-load counts read back from the two written tables.
     """
-    checked = df.withColumn("_reason", quarantine_reason(table))
+    # Both writes read the checked rows; scan the extract once.
+    checked = df.withColumn("_reason", quarantine_reason(table)) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
     load = table.load_column
     writer_cols = [load] if load else []
-    (checked.filter(F.col("_reason").isNull()).drop("_reason")
-            .write.mode("overwrite").partitionBy(*writer_cols).parquet(staging_dir))
-    (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-            .write.mode("overwrite").parquet(quarantine_dir))
+    try:
+        (checked.filter(F.col("_reason").isNull()).drop("_reason")
+                .write.mode("overwrite").partitionBy(*writer_cols).parquet(staging_dir))
+        (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+                .write.mode("overwrite").parquet(quarantine_dir))
+    finally:
+        checked.unpersist()
     spark = df.sparkSession
     load_col = F.col(load) if load else F.lit(None).cast("date")
     accepted = (spark.read.parquet(staging_dir).groupBy(load_col.alias("load_date"))
