@@ -398,6 +398,23 @@ def invoice_total_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("header_total") - F.col("line_total")).alias("difference"), "status")
 
 
+def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month: landed lines and amounts, and how many the fact loaded or rejected.
+
+    One pass over the resolved lines, which carry both the fact test and the
+    header's sale time; lines without a header or a sale time fall in the
+    NULL month.
+    """
+    resolved = Star(spark, source_dir, keyed=False).resolved
+    loaded = F.col("reason").isNull()
+    return resolved.groupBy(F.trunc(day_of("invoice_date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("source_lines"),
+        F.sum("line_amount").cast("decimal(31,2)").alias("source_amount"),
+        F.count_if(loaded).alias("fact_lines"),
+        F.sum(F.when(loaded, F.col("line_amount"))).cast("decimal(31,2)").alias("fact_amount"),
+        F.count_if(~loaded).alias("rejected_lines"))
+
+
 # --- the same questions as DuckDB SQL ----------------------------------------------------
 # Independent statements over views named like the landed extracts, built on
 # the star's common table expressions; the tests compare each report with its
@@ -613,3 +630,15 @@ y AS (SELECT *, header_total - line_total AS difference,
              END AS status
       FROM x)
 SELECT * FROM y WHERE status IS NOT NULL"""
+
+FACT_SOURCE_RECONCILIATION_SQL = _W + """,
+src AS (
+  SELECT l.invoice_line_id, l.unit_price * l.quantity AS amount,
+         CAST(date_trunc('month', h.invoice_date) AS DATE) AS month
+  FROM lin l LEFT JOIN hdr h ON l.invoice_id = h.invoice_id),
+loaded AS (SELECT invoice_line_id, line_amount FROM fact_lines)
+SELECT s.month, count(*) AS source_lines, sum(s.amount) AS source_amount,
+       count(f.invoice_line_id) AS fact_lines, sum(f.line_amount) AS fact_amount,
+       count(*) - count(f.invoice_line_id) AS rejected_lines
+FROM src s LEFT JOIN loaded f ON f.invoice_line_id = s.invoice_line_id
+GROUP BY s.month"""

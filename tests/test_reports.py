@@ -34,6 +34,7 @@ CASES = [
     (r.cohort_retention, r.COHORT_RETENTION_SQL),
     (r.basket_size_distribution, r.BASKET_SIZE_DISTRIBUTION_SQL),
     (r.invoice_total_reconcile, r.INVOICE_TOTAL_RECONCILE_SQL),
+    (r.fact_source_reconciliation, r.FACT_SOURCE_RECONCILIATION_SQL),
 ]
 
 
