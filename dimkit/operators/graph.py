@@ -26,48 +26,59 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst",
     return edges.select(*cols).unionByName(edges.select(*back))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component, size): component is the smallest vertex id reachable.
 
-    Min-label propagation: every vertex repeatedly takes the smallest label
-    among itself and its neighbours until no label changes. The result does
-    not depend on the order of rounds or rows.
+    Large-star and small-star rounds: every vertex hands its larger neighbours,
+    then its smaller ones, to the smallest vertex it knows, until each component
+    is one star around its smallest vertex. The number of rounds grows with the
+    logarithm of the graph's size, not with its longest path, and rounds run
+    until the edge list no longer changes. Self-loops keep a lone vertex in the
+    result; edges with a null end are ignored.
     """
     work_root(edges.sparkSession)
-    both = undirected(edges).distinct().persist()
-    labels = both.select(F.col("src").alias("vertex")).distinct() \
-                 .withColumn("label", F.col("vertex"))
-    labels = labels.checkpoint()
-    for i in range(1, max_rounds + 1):
-        offers = both.join(labels.withColumnRenamed("vertex", "src"), "src") \
-                     .groupBy(F.col("dst").alias("vertex")).agg(F.min("label").alias("offer"))
-        nxt = labels.join(offers, "vertex", "left").select(
-            "vertex", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-            .alias("label"))
-        if i % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-            changed = nxt.join(labels.withColumnRenamed("label", "_old"), "vertex") \
-                         .filter(F.col("label") != F.col("_old")).limit(1).count()
-            labels = nxt
-            if changed == 0:
-                break
-        else:
-            labels = nxt
-    both.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"),
-                                              "size")
+    named = edges.select("src", "dst").dropna().distinct().checkpoint()
+    links = named.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    seen = None
+    while True:
+        around = undirected(links)
+        least = around.groupBy("src").agg(F.min("dst").alias("_near")) \
+                      .select("src", F.least("src", "_near").alias("root"))
+        # Large star: neighbours above the vertex go to its smallest neighbour.
+        links = around.filter(F.col("dst") > F.col("src")).join(least, "src") \
+                      .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct()
+        # Small star: the vertex and its smaller neighbours do the same.
+        least = links.groupBy("src").agg(F.min("dst").alias("root"))
+        down = links.join(least, "src")
+        links = down.select(F.col("dst").alias("src"), F.col("root").alias("dst")) \
+                    .unionByName(least.select("src", F.col("root").alias("dst"))) \
+                    .filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+        state = links.agg(F.count(F.lit(1)),
+                          F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = links.select(F.col("dst").alias("vertex"), F.col("dst").alias("component"))
+    alone = named.select(F.explode(F.array("src", "dst")).alias("vertex"))
+    labels = links.select(F.col("src").alias("vertex"), F.col("dst").alias("component")) \
+                  .unionByName(roots) \
+                  .unionByName(alone.select("vertex", F.col("vertex").alias("component"))) \
+                  .groupBy("vertex").agg(F.min("component").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("vertex", "component", "size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_rounds: int = 10000, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """(vertex, rank) of an undirected weighted graph: the fixed point of
     rank(v) = (1 - d)/n + d * sum over neighbours u of rank(u) * w(u,v) / W(u),
     where W(u) is the sum of u's edge weights. Every vertex must have an edge.
 
     Rounds run until no rank moves by more than ``tolerance`` between two
-    consecutive rounds, checked every ``check_every`` rounds.
+    consecutive rounds, checked every ``check_every`` rounds. With a damping
+    below 1 each round shrinks the change, so the loop ends. Without edges the
+    result is empty.
     """
     work_root(edges.sparkSession)
     both = undirected(edges, weight="weight")
@@ -77,6 +88,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                  .persist()
     vertices = out_weight.select(F.col("src").alias("vertex"))
     n = vertices.count()
+    if n == 0:
+        return vertices.withColumn("rank", F.lit(0.0))
     base = (1.0 - damping) / n
     ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint()
 
@@ -86,13 +99,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                      .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         return flow.select("vertex", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
 
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         for _ in range(check_every - 1):
             ranks = step(ranks)
         ranks = ranks.checkpoint()
         last = step(ranks).checkpoint()
-        rounds += check_every
         moved = last.join(ranks.withColumnRenamed("rank", "_prev"), "vertex") \
                     .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         ranks = last
