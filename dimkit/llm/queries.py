@@ -8,8 +8,9 @@ package, with its default settings, to the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimkit.llm import near_duplicates
+from dimkit.llm import language, near_duplicates
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,18 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's shingle count, near-duplicate group and whether it stands for the group."""
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"))
+
+
+def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, predicted from its whole text alone.
+
+    Documents whose id has a CRC-32 of 2 modulo 4 are held out: the network
+    never sees them while it is fitted, so their labels can measure it.
+    """
+    docs = table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = language.learn_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.language_of(network)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                        F.col("found.score").alias("score"))
