@@ -53,16 +53,35 @@ class ByteNetwork:
         widest = max(WIDTHS)
         padded = np.zeros((len(windows), WINDOW + widest - 1), dtype=np.uint8)
         padded[:, :WINDOW] = windows
-        codes = np.lib.stride_tricks.sliding_window_view(padded, widest, axis=1)
-        spans = self.vectors.take(codes, axis=0)
+        seen = self.vectors[padded]
+        spans = np.concatenate([seen[:, k:k + WINDOW] for k in range(widest)], axis=2)
         return spans.reshape(-1, widest * BYTE_DIMS) @ self.filters
 
+    def largest(self, windows: np.ndarray) -> np.ndarray:
+        """Each filter's largest response in each window.
+
+        The byte vectors are laid out once; read from the first, second, ...
+        byte on, the same memory holds every span without copying any.
+        """
+        widest = max(WIDTHS)
+        padded = np.zeros((len(windows), WINDOW + widest), dtype=np.intp)
+        padded[:, :WINDOW] = windows
+        seen = np.zeros((padded.size + widest) * BYTE_DIMS, dtype=np.float32)
+        seen[:padded.size * BYTE_DIMS] = self.vectors.take(padded.ravel(), axis=0).ravel()
+        most = None
+        for first in range(widest):
+            spans = seen[first * BYTE_DIMS:][:padded.size * BYTE_DIMS]
+            found = spans.reshape(-1, widest * BYTE_DIMS) @ self.filters
+            # The last span of each window reaches into the next window.
+            found = found.reshape(len(windows), -1, found.shape[1])[:, :-1].max(axis=1)
+            most = found if most is None else np.maximum(most, found)
+        return most
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         out = np.empty((len(windows), len(self.languages)), dtype=np.float32)
         for at in range(0, len(windows), BLOCK):
             part = windows[at:at + BLOCK]
-            pooled = self.responses(part).reshape(len(part), WINDOW, -1).max(axis=1)
-            out[at:at + BLOCK] = np.maximum(pooled + self.shift, 0) @ self.dense + self.bias
+            out[at:at + BLOCK] = np.maximum(self.largest(part) + self.shift, 0) @ self.dense + self.bias
         return _softmax(out)
 
 
