@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import language, near_duplicates
+from dimkit.llm import decontaminate, language, near_duplicates
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,9 @@ def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
                         language.language_of(network)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
                         F.col("found.score").alias("score"))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document and benchmark item of which the document holds most words."""
+    return decontaminate.leaked_items(table(spark, source_dir, "documents"),
+                                      table(spark, source_dir, "benchmark"))
