@@ -7,16 +7,26 @@ package, with its default settings, to the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, language, near_duplicates
+from dimkit.llm import decontaminate, language, mixing, near_duplicates, secrets
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined in their order."""
+    return F.concat_ws(",", F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's shingle count, near-duplicate group and whether it stands for the group."""
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"))
@@ -41,3 +51,19 @@ def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document and benchmark item of which the document holds most words."""
     return decontaminate.leaked_items(table(spark, source_dir, "documents"),
                                       table(spark, source_dir, "benchmark"))
+
+
+def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in each document: counts by pattern, a digest of the pattern spans, all spans."""
+    docs = table(spark, source_dir, "documents")
+    find = secrets.secret_spans(secrets.learn_formats(docs))
+    found = docs.select("doc_id", find("text").alias("found"))
+    known = F.filter("found", lambda s: s["kind"].isin(*secrets.KINDS))
+    return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in secrets.KINDS],
+                        F.sha2(_listed(known), 256).alias("base_sha256"),
+                        _listed(F.col("found")).alias("spans"))
+
+
+def mixed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents replicated so that small sources weigh more, in random order."""
+    return mixing.mix_sources(table(spark, source_dir, "documents"))
