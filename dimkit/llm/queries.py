@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, language, mixing, near_duplicates, secrets
+from dimkit.llm import decontaminate, language, mixing, near_duplicates, nearest, secrets
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents replicated so that small sources weigh more, in random order."""
     return mixing.mix_sources(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100, among all vectors."""
+    return nearest.top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
