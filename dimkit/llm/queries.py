@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm import decontaminate, language, mixing, near_duplicates, nearest, secrets
+from dimkit.llm import (
+    decontaminate, language, mixing, near_duplicates, nearest, personal_data, secrets,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,14 @@ def mixed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100, among all vectors."""
     return nearest.top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts by exact format, a digest of those spans, all spans."""
+    docs = table(spark, source_dir, "documents")
+    find = personal_data.personal_spans(personal_data.learn_judge(docs))
+    found = docs.select("doc_id", find("text").alias("found"))
+    exact = F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS))
+    return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(_listed(exact), 256).alias("base_sha256"),
+                        _listed(F.col("found")).alias("spans"))
