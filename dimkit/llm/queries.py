@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm import (
-    decontaminate, language, mixing, near_duplicates, nearest, personal_data, secrets,
+    decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, secrets,
 )
 
 
@@ -85,3 +85,9 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", *[_count("found", k).alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(_listed(exact), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from the labelled ones."""
+    return quality.quality_scores(table(spark, source_dir, "documents"),
+                                  table(spark, source_dir, "labels"))
