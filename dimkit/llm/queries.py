@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm import (
-    decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, secrets,
+    decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, repeats, secrets,
 )
 
 
@@ -91,3 +91,12 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, learnt from the labelled ones."""
     return quality.quality_scores(table(spark, source_dir, "documents"),
                                   table(spark, source_dir, "labels"))
+
+
+def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier, in numbers and a digest."""
+    cut = repeats.without_repeats(table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + removed).alias("n_bytes"),
+                      removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -99,7 +99,7 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[-1], after[:-1] = False, word[1:]
     stops = np.flatnonzero(word & (~after | row_start[1:])) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers(BASE, n), out=sums[1:])
+    np.cumsum(BYTE_CODES[data] * powers(BASE, n), out=sums[1:])
     inverse = pow(BASE, -1, 1 << 64)
     codes = (sums[stops] - sums[starts]) * powers(inverse, n)[starts]
     return mix(codes), np.searchsorted(starts, bounds)
