@@ -57,7 +57,7 @@ def test_matches_lookup_of_every_string(spark):
 
 
 def test_repeated_and_missing_ids(spark):
-    text = "".join(random.Random(1).choice("abcdefgh") for _ in range(300))
+    text = "".join(random.Random(1).choices("abcdefgh", k=300))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)],
                                  "doc_id long, text string")
     got = sorted((r.doc_id or 0, len(r.kept)) for r in without_repeats(docs).collect())
