@@ -2,9 +2,9 @@
 
 The method is a suffix array over sampled suffixes, sorted across the cluster.
 
-1. Anchors sample the text: in each stretch of 100 bytes, the 40-byte string
+1. Anchors sample the text: in each stretch of 100 bytes, the 50-byte string
    with the smallest hash. Equal stretches choose the same anchor, so no repeat
-   is missed, and only about one suffix in 30 is kept. A run is the group of
+   is missed, and only about one suffix in 25 is kept. A run is the group of
    neighbouring 100-byte strings that chose the same anchor.
 2. Runs are range-partitioned by their leading tokens (anchor, then content),
    with splitters that Spark samples, and sorted within each partition by these
@@ -27,10 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.llm import textcodes
+from dimkit.llm.steps import settled
 from dimkit.session import work_root
 
 SPAN = 100
-ANCHOR = 40
+ANCHOR = 50
+# A run is kept as one number: its start times this, plus how many strings it holds (51 at most).
+PACK = 64
 # Of a packed minimum, the low bits hold the place within a piece of text.
 _PLACE_BITS = np.uint64(30)
 _NO_ANCHOR = np.uint64(textcodes.MASK)
@@ -91,7 +94,7 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             row, start, length, anchor, content = anchored_runs(raw[ends[0]:ends[-1]], ends - ends[0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                [pa.array(anchor.view(np.int64)),
                  pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(row)),
                  pa.array(start - (ends[:-1] - ends[0])[row]), pa.array(length, pa.int32())],
                 names=["anchor", "content", "doc_id", "start", "length"])
@@ -127,25 +130,24 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             extra.append(waiting)
         if len(heads):
             k = heads[-1]
-            waiting = None if closer[k] else (doc[k], start[k], length[k])
+            waiting = None if closer[k] else (doc[k], start[k] * PACK + length[k])
         elif several[0]:
             waiting = None
         before = (anchor[-1], content[-1], doc[-1], start[-1])
         chosen = (same | closer) & ~same_place
-        yield _found(doc[chosen], start[chosen], length[chosen], same[chosen], extra)
+        yield _found(doc[chosen], start[chosen] * PACK + length[chosen], same[chosen], extra)
     if waiting:
         none = np.zeros(0, np.int64)
-        yield _found(none, none, none, none.astype(bool), [waiting])
+        yield _found(none, none, none, [waiting])
 
 
-def _found(doc: np.ndarray, start: np.ndarray, length: np.ndarray, repeated: np.ndarray,
-           extra: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    more = np.array(extra, dtype=np.int64).reshape(-1, 3)
+def _found(doc: np.ndarray, run: np.ndarray, repeated: np.ndarray,
+           extra: list[tuple[int, int]]) -> pa.RecordBatch:
+    more = np.array(extra, dtype=np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.append(doc, more[:, 0]), pa.int64()), pa.array(np.append(start, more[:, 1]), pa.int64()),
-         pa.array(np.append(length, more[:, 2]).astype(np.int32)),
-         pa.array(np.append(repeated, np.zeros(len(more), dtype=bool)).astype(bool))],
-        names=["doc_id", "start", "length", "repeated"])
+        [pa.array(np.append(doc, more[:, 0]), pa.int64()), pa.array(np.append(run, more[:, 1]), pa.int64()),
+         pa.array(np.append(repeated, np.zeros(len(more))).astype(bool))],
+        names=["doc_id", "run", "repeated"])
 
 
 def _string_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +157,7 @@ def _string_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             raw, ends = textcodes.text_bytes(part.column("text"))
             runs = part.column("runs")
             sizes = runs.value_lengths().to_numpy()
-            first, length = (runs.flatten().field(k).to_numpy() for k in range(2))
+            first, length = np.divmod(runs.flatten().to_numpy(), PACK)
             row = np.repeat(np.repeat(np.arange(part.num_rows), sizes), length)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
             start = np.repeat(first, length) + nth
@@ -193,24 +195,31 @@ def _sorted(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, length): ``length`` neighbouring 100-byte strings that all start earlier too."""
-    runs = docs.mapInArrow(_run_batches, "anchor int, content long, doc_id long, start long, length int")
-    compared = _sorted(runs, "anchor", "content", "doc_id", "start") \
-        .mapInArrow(_compare_runs, "doc_id long, start long, length int, repeated boolean").checkpoint()
-    closer = compared.filter("not repeated").groupBy("doc_id") \
-                     .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-    strings = docs.join(closer, "doc_id").select("doc_id", "text", "runs") \
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, found): packed runs of 100-byte strings that all start earlier too."""
+    runs = docs.mapInArrow(_run_batches, "anchor long, content long, doc_id long, start long, length int")
+    compared = settled(
+        _sorted(runs, "anchor", "content", "doc_id", "start")
+        .mapInArrow(_compare_runs, "doc_id long, run long, repeated boolean").groupBy("doc_id")
+        .agg(F.collect_list(F.expr("if(repeated, run, null)")).alias("found"),
+             F.collect_set(F.expr("if(repeated, null, run)")).alias("runs")))
+    strings = docs.join(compared.filter(F.size("runs") > 0), "doc_id").select("doc_id", "text", "runs") \
                   .mapInArrow(_string_batches, "content long, doc_id long, start long")
-    alike = _sorted(strings, "content", "doc_id", "start") \
-        .mapInArrow(_compare_strings, "content long, doc_id long, start long, edge boolean").checkpoint()
+    edge = F.struct("content", "start")
+    alike = settled(
+        _sorted(strings, "content", "doc_id", "start")
+        .mapInArrow(_compare_strings, "content long, doc_id long, start long, edge boolean")
+        .groupBy("doc_id").agg(F.collect_list(F.when(~F.col("edge"), F.col("start") * PACK + 1))
+                               .alias("found"),
+                               F.collect_set(F.when(F.col("edge"), edge)).alias("edges")))
     # Two rows for each partition: a first row repeats if the last row before it is equal.
-    edges = alike.filter("edge").distinct()
     in_order = Window.orderBy("content", "doc_id", "start")
-    first = edges.withColumn("_before", F.lag("content").over(in_order)).filter("content = _before")
-    return compared.filter("repeated").select("doc_id", "start", "length") \
-        .unionByName(alike.filter("not edge").unionByName(first.drop("_before"))
-                     .select("doc_id", "start", F.lit(1).alias("length")))
+    first = alike.select("doc_id", F.explode("edges").alias("edge")).select("doc_id", "edge.*") \
+        .withColumn("_before", F.lag("content").over(in_order)).filter("content = _before") \
+        .select("doc_id", F.array(F.col("start") * PACK + 1).alias("found"))
+    return compared.select("doc_id", "found").unionByName(alike.select("doc_id", "found")) \
+        .unionByName(first).filter(F.size("found") > 0) \
+        .groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,10 +230,8 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = (texts[k].as_py() or "").encode()
             own, parts, at = [], [], 0
             if found[k].is_valid:
-                rows = found[k].values
-                start, length = (rows.field(n).to_numpy().astype(np.int64) for n in range(2))
-                order = np.argsort(start, kind="stable")
-                start, end = start[order], np.maximum.accumulate((start + length)[order] + SPAN - 1)
+                start, length = np.divmod(np.sort(found[k].values.to_numpy()), PACK)
+                end = np.maximum.accumulate(start + length + SPAN - 1)
                 gap = np.append(True, start[1:] > end[:-1])
                 own = list(zip(start[gap].tolist(), end[np.append(gap[1:], True)].tolist(), strict=True))
             for a, b in own:
@@ -250,7 +257,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     work_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    found = repeated_strings(rows.dropna()).groupBy("doc_id") \
-        .agg(F.collect_list(F.struct("start", "length")).alias("found"))
-    return rows.join(found, "doc_id", "left").select("doc_id", "text", "found") \
+    return rows.join(repeated_runs(rows.dropna()), "doc_id", "left").select("doc_id", "text", "found") \
         .mapInArrow(_cut_batches, "doc_id long, kept binary, spans array<struct<start:long,end:long>>")
