@@ -14,12 +14,12 @@ over links.
 3. 32 bands of 4 coordinates make buckets. A pair at 0.75 shares no bucket with
    a chance of about five in a million.
 4. Within a bucket, sketches choose pairs. First only a spanning forest of the
-   most similar ones, which already joins most members of a large group. After
-   those are checked, every remaining pair of documents that are still in
-   different groups is a candidate too, so no link is lost to the shortcut.
+   most similar ones, which already joins most members of a large group.
 5. Every chosen pair is confirmed on the full shingle sets of both texts.
-
-A large bucket is compared in blocks of about ``BLOCK`` members, in many tasks.
+6. Buckets whose documents are still in different groups are then compared in
+   full, so no link is lost to the shortcut. A small bucket gives its pairs. A
+   larger one would give too many: its texts are brought together in blocks of
+   about ``BLOCK`` members, and one matrix product counts what they share.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.llm import textcodes
+from dimkit.llm.steps import settled
 from dimkit.operators.graph import connected_components
 from dimkit.session import work_root
 
@@ -40,7 +41,12 @@ MIN_PERCENT = 75
 COORDINATES = 128
 BAND_ROWS = 4
 BLOCK = 512
-# An estimate lies five standard deviations below a true similarity of 0.75.
+BLOCK_WORDS = 1_000_000
+# Up to this many members, a bucket's pairs are listed one by one.
+FEW = 8
+# Columns of the membership matrix that are multiplied at once.
+COLUMNS = 8192
+# Five standard deviations of the estimate below a true similarity of 0.75.
 MIN_ESTIMATE = 0.55
 
 _UNSET = np.uint64(textcodes.MASK)
@@ -124,55 +130,81 @@ def _spanning_pairs(alike: np.ndarray) -> Iterator[tuple[int, int]]:
         near[closer], parent[closer] = alike[at][closer], at
 
 
-def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each block: rows hold lists of members (id, group, side, sketch)."""
+def _forest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most similar pairs of each block; rows hold lists of members (doc_id, sketch)."""
     for batch in batches:
-        left: list[int] = []
-        right: list[int] = []
+        pairs = []
         for row in range(batch.num_rows):
             members = batch.column("members")[row].values
-            ids, groups, sides = (members.field(k).to_numpy(zero_copy_only=False)
-                                  for k in range(3))
-            codes = np.frombuffer(b"".join(members.field(3).to_pylist()), dtype=np.uint8)
+            ids = members.field(0).to_pylist()
+            codes = np.frombuffer(b"".join(members.field(1).to_pylist()), dtype=np.uint8)
             codes = codes.reshape(len(ids), COORDINATES)
             alike = np.empty((len(ids), len(ids)), dtype=np.float32)
             for k in range(len(ids)):
                 alike[k] = np.count_nonzero(codes == codes[k], axis=1)
             # Two unequal coordinates agree in their low byte once in 256 times.
             alike = (alike / COORDINATES - 1 / 256) / (1 - 1 / 256)
-            if batch.column("all_pairs")[row].as_py():
-                wanted = (alike >= MIN_ESTIMATE) & (groups[:, None] != groups[None, :])
-                if sides.min() != sides.max():
-                    wanted &= sides[:, None] != sides[None, :]
-                pairs = np.argwhere(np.triu(wanted, 1)).tolist()
-            else:
-                pairs = list(_spanning_pairs(alike))
-            left += [min(ids[a], ids[b]) for a, b in pairs]
-            right += [max(ids[a], ids[b]) for a, b in pairs]
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())],
-                                         names=["src", "dst"])
-
-
-def _candidates(members: DataFrame, all_pairs: bool) -> DataFrame:
-    """Distinct candidate pairs (src < dst) of bucket members (bucket, size, doc_id, group, sketch).
+            pairs += [(min(ids[a], ids[b]), max(ids[a], ids[b])) for a, b in _spanning_pairs(alike)]
+        yield _pair_batch(pairs)
+
+
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)],
+                                      names=["src", "dst"])
+
+
+def shared_counts(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many codes each two sets have in common."""
+    n = len(rows) - 1
+    owner = np.repeat(np.arange(n), np.diff(rows))
+    _, column, times = np.unique(codes, return_inverse=True, return_counts=True)
+    several = times > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, n))
+    for start in range(0, int(several.sum()), COLUMNS):
+        lo, hi = np.searchsorted(column, [start, start + COLUMNS])
+        present = np.zeros((n, COLUMNS), dtype=np.float32)
+        present[owner[lo:hi], column[lo:hi] - start] = 1
+        shared += present @ present.T
+    return shared
+
+
+def _block_link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join different groups of a block; members are (doc_id, group, text)."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            members = batch.column("members")[row].values
+            ids, groups = members.field(0).to_pylist(), members.field(1).to_pylist()
+            codes, rows = shingle_sets(members.field(2))
+            shared, sizes = shared_counts(codes, rows), np.diff(rows)
+            alike = 100 * shared >= MIN_PERCENT * (sizes[:, None] + sizes - shared)
+            _, group = np.unique(groups, return_inverse=True)
+            alike &= group[:, None] != group
+            pairs = []
+            while len(found := np.argwhere(alike)):
+                a, b = found[0].tolist()
+                pairs.append((min(ids[a], ids[b]), max(ids[a], ids[b])))
+                group[group == group[b]] = group[a]
+                alike &= group[:, None] != group
+            yield _pair_batch(pairs)
+
+
+def _blocks(members: DataFrame, all_pairs: bool, *columns: str) -> DataFrame:
+    """Members (bucket, size, words, doc_id, ...) gathered by bucket: one row per block.
 
     A bucket larger than a block is dealt into blocks by a hash of the member
-    and the bucket; with ``all_pairs`` each two blocks meet once.
+    and the bucket; with ``all_pairs`` each two blocks also meet once.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = members.withColumn("side", F.pmod(F.xxhash64("doc_id", "bucket"), blocks).cast("int"))
-    if all_pairs:
-        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    else:
-        dealt = dealt.withColumn("other", F.col("side"))
-    return (dealt.groupBy("bucket", F.least("side", "other").alias("lo"),
+    count = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("words") / BLOCK_WORDS)).cast("int")
+    dealt = members.withColumn("side", F.pmod(F.xxhash64("doc_id", "bucket"), count).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), count - 1)) if all_pairs else F.col("side")
+    return (dealt.withColumn("other", other)
+                 .groupBy("bucket", F.least("side", "other").alias("lo"),
                           F.greatest("side", "other").alias("hi"))
-                 .agg(F.collect_list(F.struct("doc_id", "group", "side", "sketch"))
-                      .alias("members"))
-                 .filter(F.size("members") > 1)
-                 .select("members", F.lit(all_pairs).alias("all_pairs"))
-                 .mapInArrow(_candidate_batches, "src long, dst long")
-                 .distinct())
+                 .agg(F.collect_list(F.struct(*columns)).alias("members"))
+                 .filter(F.size("members") > 1).select("members"))
 
 
 def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,30 +247,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     equal text, or stays alone with a null component_id and is kept.
     """
     work_root(docs.sparkSession)
-    known = sketches(docs).checkpoint()
+    known = settled(sketches(docs))
     sets = known.filter("n_shingles > 0")
     by_set = ["n_shingles", "set_a", "set_b"]
-    reps = sets.groupBy(*by_set).agg(F.min("doc_id").alias("rep"),
-                                     F.first("bands").alias("bands"),
-                                     F.first("sketch").alias("sketch")) \
-               .checkpoint()
-    named = reps.filter(F.col("rep").isNotNull())
-    placed = named.select(F.col("rep").alias("doc_id"), F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = placed.join(shared, "bucket") \
-                    .join(named.select(F.col("rep").alias("doc_id"), "sketch"), "doc_id") \
-                    .checkpoint()
-    first = _candidates(members.withColumn("group", F.col("doc_id")), all_pairs=False).checkpoint()
-    links = confirmed(first, docs).checkpoint()
+    reps = settled(sets.groupBy(*by_set).agg(F.min("doc_id").alias("rep"),
+                                             F.first("bands").alias("bands"),
+                                             F.first("sketch").alias("sketch")))
+    named = reps.filter(F.col("rep").isNotNull()).withColumnRenamed("rep", "doc_id")
+    placed = named.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"),
+                                          F.sum("n_shingles").alias("words")).filter("size > 1")
+    members = settled(placed.drop("n_shingles").join(shared, "bucket"))
+    first = settled(_blocks(members.join(named.select("doc_id", "sketch"), "doc_id"), False,
+                            "doc_id", "sketch")
+                    .mapInArrow(_forest_batches, "src long, dst long").distinct())
+    links = settled(confirmed(first, docs))
     groups = connected_components(links).select(F.col("vertex").alias("doc_id"),
                                                 F.col("component").alias("group"))
     grouped = members.join(groups, "doc_id", "left") \
                      .withColumn("group", F.coalesce("group", "doc_id"))
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("_lo"), F.max("group").alias("_hi")) \
                    .filter("_lo < _hi").select("bucket")
-    rest = _candidates(grouped.join(mixed, "bucket"), all_pairs=True) \
-        .join(first, ["src", "dst"], "left_anti")
-    more = confirmed(rest, docs)
+    mixed = settled(grouped.join(mixed, "bucket"))
+    few, many = mixed.filter(F.col("size") <= FEW), mixed.filter(F.col("size") > FEW)
+    partner = few.select("bucket", F.col("doc_id").alias("dst"), F.col("group").alias("_group"))
+    rest = few.withColumnRenamed("doc_id", "src").join(partner, "bucket") \
+              .filter("src < dst and group != _group").select("src", "dst").distinct() \
+              .join(first, ["src", "dst"], "left_anti")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    more = settled(confirmed(rest, docs)).unionByName(settled(
+        _blocks(many.join(texts, "doc_id"), True, "doc_id", "group", "text")
+        .mapInArrow(_block_link_batches, "src long, dst long")))
     final = connected_components(links.unionByName(more)) \
         .select(F.col("vertex").alias("rep"), "component")
     members_of = reps.select(*by_set, "rep").join(final, "rep", "left") \

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from dimkit.llm import near_duplicates
 from dimkit.llm.near_duplicates import near_duplicate_groups
 
 
@@ -60,6 +61,23 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_large_mixed_buckets_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(500)]
+    base = [rng.choice(words) for _ in range(150)]
+    rows = []
+    for k in range(90):
+        copy = list(base)
+        for _ in range(k % 10):
+            copy[rng.randrange(150)] = rng.choice(words)
+        rows.append((k, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == expected_groups(rows)
+    assert 1 < len({g for _, g in got.values()}) < 60
+
+
 def test_no_rows_and_rows_without_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).collect() == []
