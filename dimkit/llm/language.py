@@ -181,13 +181,16 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -
     of the text, about equally many of each language, whatever its share.
     """
     usable = labelled.select("text", "lang").dropna()
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
-    picked = usable.join(sizes, "lang") \
-        .withColumn("_order", (F.xxhash64("text", F.lit(11)) / F.lit(2.0 ** 64) + 0.5) * F.col("_n")) \
-        .select("lang", "text", "_order").orderBy("_order", "lang", "text") \
-        .limit(sample_windows // 2)
-    sample = picked.select("lang", "_order", F.explode(_some_windows("text")).alias("window")) \
-                   .orderBy("_order", "lang", "window").limit(sample_windows).collect()
+    # One number per language, as in the network itself.
+    sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    size_of = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
+    # Of each language, about as many texts lie below any limit, whatever its size.
+    order = (F.xxhash64("text", F.lit(11)) / F.lit(2.0 ** 64) + 0.5) * size_of[F.col("lang")]
+    sample = usable.withColumn("_order", order).filter(F.col("_order") <= sample_windows) \
+        .select("lang", "_order", F.explode(_some_windows("text")).alias("window")) \
+        .orderBy("_order", "lang", "window").limit(sample_windows).collect()
     if not sample:
         return None
     windows = np.zeros((len(sample), WINDOW), dtype=np.uint8)

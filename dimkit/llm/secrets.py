@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from dimkit.llm.automata import Automaton, infer
+from dimkit.llm.steps import hashed_sample
 from dimkit.session import work_root
 
 KINDS = ("assign", "access", "hex")
@@ -106,8 +107,7 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats | None:
         .distinct().checkpoint()
 
     def sample(kind: str) -> list[str]:
-        rows = values.filter(F.col("kind") == kind) \
-                     .orderBy(F.xxhash64("value"), "value").limit(examples).collect()
+        rows = hashed_sample(values.filter(F.col("kind") == kind), examples, "value").collect()
         return [row.value for row in rows]
 
     kinds = []

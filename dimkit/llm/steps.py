@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,3 +21,14 @@ def settled(rows: DataFrame) -> DataFrame:
             conf.unset(_CLEAN_UP)
         else:
             conf.set(_CLEAN_UP, before)
+
+
+def hashed_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, chosen and ordered by a hash of the keys.
+
+    ``rows`` should be settled, since they are counted first. The count leaves
+    only about twice as many rows as wanted to sort, however many there are.
+    """
+    order = F.xxhash64(*keys)
+    share = min(1.0, (2.0 * size + 100) / max(1, rows.count()))
+    return rows.filter(order / F.lit(2.0 ** 64) + 0.5 <= share).orderBy(order, *keys).limit(size)
