@@ -130,6 +130,8 @@ class Warehouse:
         self.progress(refresh=True)
         self.check_order(load_date)
         done = set(self.progress())
+        if self._has_late_lines(load_date):
+            done.discard((load_date, "sales_fact"))
         for step in STEPS:
             if (load_date, step) not in done:
                 getattr(self, f"_step_{step}")(load_date)
@@ -137,6 +139,21 @@ class Warehouse:
             if step == stop_after:
                 raise LoadStopped(f"stopped after {step} of {load_date}")
 
+    def _has_late_lines(self, load_date: dt.date) -> bool:
+        """Whether lines landed for the latest completed load that it has neither stored nor rejected.
+
+        Its fact step can run again, since no later load has taken the lines.
+        """
+        loads = self.completed_loads("sales_fact")
+        if not loads or loads[-1] != load_date:
+            return False
+        rejected = self.spark.read.schema(REJECTED_SCHEMA).parquet(
+            self._path("sales_fact_rejected", f"loaded_on={load_date.isoformat()}"))
+        known = self.fact().select("invoice_line_id").unionByName(rejected.select("invoice_line_id"))
+        landed = self.landed.invoice_line.filter(F.col("extract_date") <= F.lit(load_date))
+        return not landed.filter(F.col("invoice_line_id").isNotNull()) \
+                         .join(known, "invoice_line_id", "left_anti").isEmpty()
+
     def _step_date_dim(self, load_date: dt.date) -> None:
         calendar(self.spark).write.mode("overwrite").parquet(self._path("date_dim"))
 
@@ -161,25 +178,16 @@ class Warehouse:
     def _step_sales_fact(self, load_date: dt.date) -> None:
         """Append the lines landed up to this load that resolve and are not yet stored.
 
-        The candidates are the lines landed since the previous run plus that
-        run's rejected lines (kept whole, with their reason), which are
-        exactly the earlier lines not yet in the fact; older extracts are
-        not read again.
+        Candidates are chosen by line id, not by extract date, so lines of a
+        file that arrived after the run of its date are loaded by the next run.
         """
         as_of = F.lit(load_date)
         landed = self.landed.invoice_line.filter(F.col("extract_date") <= as_of)
-        earlier = [d for d in self.completed_loads("sales_fact") if d < load_date]
-        if earlier:
-            previous = earlier[-1]
-            pending = (self.spark.read.schema(REJECTED_SCHEMA)
-                       .parquet(self._path("sales_fact_rejected",
-                                           f"loaded_on={previous.isoformat()}"))
-                       .select(*INVOICE_LINE.columns))
-            landed = landed.filter(F.col("extract_date") > F.lit(previous)).unionByName(pending)
-        lines = latest_per_key(landed, "invoice_line_id", "extract_date")
         stored = self.fact(before=load_date)
         if stored is not None:
-            lines = lines.join(stored.select("invoice_line_id"), "invoice_line_id", "left_anti")
+            landed = landed.join(stored.select("invoice_line_id"), "invoice_line_id", "left_anti") \
+                           .select(*INVOICE_LINE.columns)
+        lines = latest_per_key(landed, "invoice_line_id", "extract_date")
         headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= as_of)
                                  .select(*HEADER_COLUMNS), "invoice_id", "extract_date")
         resolved = resolve_lines(lines, headers, self.landed.track, self.landed.album,

@@ -78,16 +78,21 @@ class FactLoad:
     """Run the warehouse load of each load date whose files arrived.
 
     The warehouse reads the landing folders as tables, so a load sees all
-    extracts landed up to its date; the warehouse's own progress table makes
-    a repeated load date a no-op.
+    extracts landed up to its date. When a file arrives after the load of its
+    date, the latest load runs again and takes the lines it has not seen; a
+    date without new lines is a no-op.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Files that arrived since the last batch are not in the old listing.
+        self.warehouse.landed = Landed(self.warehouse.spark, self.warehouse.landed.source_dir)
+        self.warehouse.progress(refresh=True)
         for d in _batch_dates(batch, "load_date"):
-            self.warehouse.run_load(d)
+            latest = self.warehouse.completed_loads("sales_fact")[-1:]
+            self.warehouse.run_load(max([d, *latest]))
 
 
 def load_announcements(spark: SparkSession, landing_root: str) -> DataFrame:
