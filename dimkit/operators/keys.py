@@ -1,69 +1,33 @@
 """Surrogate keys and lineage columns.
 
 Surrogate keys must be dense, start after the largest key already given and
-follow a stated order. A global ``row_number()`` would pull every row into a
-single task, so ``dense_keys`` numbers rows in parallel instead:
-
-1. approximate quantiles of the order column (one pass, a few hundred
-   numbers to the driver) cut it into ranges of about equal size;
-2. each row's range index is an order-preserving function of its value;
-3. row counts per (group, range) form a table of at most groups x ranges
-   rows, whose running sum gives each range its starting offset;
-4. a window partitioned by (group, range) numbers rows inside the range.
-
-The result equals ``row_number() over (order by group, order)``.
+follow a stated order. ``dense_keys`` numbers rows with
+``ranking.global_positions``: range partitions, sorted and numbered in
+parallel, each starting after the rows of the partitions before it. The
+result equals ``row_number() over (order by group, order)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.functions.calendar import ntz_literal
-
-
-def _range_index(value: Column, bounds: list) -> Column:
-    """Number of bounds <= value, as a balanced tree of comparisons."""
-    def build(lo: int, hi: int) -> Column:
-        # index lies in [lo, hi]; bounds[lo:hi] decide it
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= F.lit(bounds[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-    return build(0, len(bounds))
+from dimkit.operators.ranking import global_positions
 
 
 def dense_keys(df: DataFrame, order: str, key: str, group: str | None = None,
                start: int = 0, ranges: int | None = None) -> DataFrame:
     """Append ``key`` = start + 1, 2, ... in (group, order) order.
 
-    (group, order) must be unique and ``order`` non-NULL and numeric.
-    ``ranges`` defaults to the session's shuffle partition count.
+    (group, order) must be unique. ``ranges`` defaults to the session's
+    shuffle partition count.
     """
-    spark = df.sparkSession
-    n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(1, n_ranges)
-    bounds: list = []
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        raw = df.approxQuantile(order, probs, 1.0 / (4 * n_ranges))
-        top = 2**63 - 1
-        bounds = sorted({max(-top, min(top, int(b))) for b in raw})
-    grp = F.col(group) if group else F.lit(0)
-    ranged = df.withColumn("_grp", grp).withColumn("_rng", _range_index(F.col(order), bounds))
-    counts = ranged.groupBy("_grp", "_rng").agg(F.count(F.lit(1)).alias("_n"))
-    # Running offsets over the small (group, range) table; one partition is
-    # fine here because the table has at most groups x ranges rows.
-    running = Window.orderBy("_grp", "_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_grp", "_rng",
-                            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_grp", "_rng").orderBy(F.col(order))
-    keyed = (ranged.join(F.broadcast(offsets), ["_grp", "_rng"])
-             .withColumn(key, (F.lit(start) + F.col("_off") + F.row_number().over(within))
-                         .cast("long")))
-    return keyed.drop("_grp", "_rng", "_off")
+    by = [F.col(c).asc() for c in ([group] if group else []) + [order]]
+    keyed = global_positions(df, by, "_position", ranges)
+    return keyed.withColumn(key, F.col("_position") + F.lit(start)).drop("_position")
 
 
 def max_key(df: DataFrame | None, key: str) -> int:

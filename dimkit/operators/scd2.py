@@ -272,8 +272,6 @@ def backfill(accepted: DataFrame, spec: Scd2Spec, *, load_column: str = "load_da
         })
     if not keyed:
         return versions.withColumn(spec.surrogate, F.lit(None).cast("long")).select(*spec.columns)
-    # Key numbering reads the versions twice (ranges, then numbers); keep them.
-    versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     return dense_keys(versions, order=spec.key, key=spec.surrogate, group=spec.start) \
         .select(*spec.columns)
 

@@ -167,6 +167,14 @@ def test_dense_keys_equal_row_number(spark):
     assert got == sorted(expected)
 
 
+def test_dense_keys_with_many_more_ranges_than_tasks(spark):
+    df = spark.range(3000).selectExpr("id * 7919 % 3001 AS k")
+    keyed = dense_keys(df, "k", "key", ranges=1000)
+    ordered = [r["k"] for r in keyed.orderBy("key").collect()]
+    assert ordered == sorted(ordered)
+    assert keyed.agg(F.min("key"), F.max("key"), F.countDistinct("key")).first()[:] == (1, 3000, 3000)
+
+
 def test_global_positions_and_top_k(spark):
     df = spark.createDataFrame([(i % 3, i * 7 % 11, i) for i in range(30)], "g int, v int, id int")
     pos = global_positions(df, [F.col("v").desc(), F.col("id").asc()], "p", partitions=4)
