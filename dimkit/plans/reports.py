@@ -19,7 +19,7 @@ from dimkit.operators.ranking import global_positions, top_k_per_group
 from dimkit.operators.scd2 import point_in_time
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, FIRST_DESIGN_FACT_SQL_CTE, STAR_SQL_CTES, Star, current_versions,
-    first_design_fact,
+    first_design_fact, resolved_headers, track_bridge,
 )
 
 
@@ -33,18 +33,20 @@ def star_latest_sales(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     """The k latest sales of the first-design fact, joined to date, artist and
     customer dimensions on surrogate keys (any version), ties broken by line id."""
     star = Star(spark, source_dir)
-    fact = first_design_fact(star)
+    # Every fact key comes from its dimension, so the k latest rows can be
+    # taken first and only those joined to names.
+    latest = first_design_fact(star).orderBy(F.col("date_dim_key").desc(),
+                                             F.col("invoice_line_id").desc()).limit(k)
     d = star.date_dim.select(F.col("date_key").alias("date_dim_key"), "full_date", "year_num",
                              "quarter_name")
     a = star.artist_dim.select("artist_key", "artist_name")
     c = star.customer_dim.select(
         "customer_key", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
         .alias("customer_name"), "country")
-    return (fact.join(F.broadcast(d), "date_dim_key").join(a, "artist_key").join(c, "customer_key")
-                .orderBy(F.col("full_date").desc(), F.col("invoice_line_id").desc())
-                .limit(k)
-                .select("invoice_line_id", "full_date", "year_num", "quarter_name", "artist_name",
-                        "customer_name", "country", "total_sale_amt"))
+    return (latest.join(d, "date_dim_key").join(a, "artist_key").join(c, "customer_key")
+                  .orderBy(F.col("full_date").desc(), F.col("invoice_line_id").desc())
+                  .select("invoice_line_id", "full_date", "year_num", "quarter_name",
+                          "artist_name", "customer_name", "country", "total_sale_amt"))
 
 
 def calendar_rollup(fact_dates: DataFrame, attributes: list[str]) -> DataFrame:
@@ -73,18 +75,19 @@ def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue, zero on days without sales, with a trailing 7-day mean.
 
-    The day series comes from the calendar, so the window runs over at most
+    The day series comes from the calendar, so the windows run over at most
     one row per calendar day, whatever the data size.
     """
     star = Star(spark, source_dir, keyed=False)
     daily = star.fact_with_dates().groupBy(F.col("full_date").alias("day")) \
-                .agg(F.sum("line_amount").alias("revenue"))
-    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = (star.date_dim.select(F.col("full_date").alias("day"))
-            .join(F.broadcast(bounds), F.col("day").between(F.col("lo"), F.col("hi")))
-            .select("day"))
-    series = days.join(daily, "day", "left").withColumn(
-        "revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(31,2)")))
+                .agg(F.sum("line_amount").alias("revenue"), F.first("full_date").alias("_sold"))
+    calendar = star.date_dim.select(F.col("full_date").alias("day"))
+    every = Window.partitionBy(F.lit(0))
+    series = (calendar.join(daily, "day", "left")
+              .withColumns({"_lo": F.min("_sold").over(every), "_hi": F.max("_sold").over(every)})
+              .filter(F.col("day").between(F.col("_lo"), F.col("_hi")))
+              .withColumn("revenue", F.coalesce(F.col("revenue"),
+                                                F.lit(0).cast("decimal(31,2)"))))
     trailing = Window.orderBy("day").rowsBetween(-6, 0)
     return series.select("day", "revenue",
                          F.avg(F.col("revenue").cast("double")).over(trailing).alias("avg_7d"))
@@ -104,7 +107,7 @@ def running_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def _genre_months(star: Star) -> DataFrame:
     f = star.fact_with_dates()
     g = star.landed.genre.select("genre_id", F.col("name").alias("genre_name"))
-    return f.join(F.broadcast(g), "genre_id", "left")
+    return f.join(g, "genre_id", "left")
 
 
 def sales_by_genre_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,10 +163,20 @@ def top_artists_per_year(spark: SparkSession, source_dir: str, k: int = 5) -> Da
 
 
 def top_tracks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """The k best-selling tracks by units (ties by track id)."""
+    """The k best-selling tracks by units (ties by track id).
+
+    Fact lines are summed per track before the track is matched to its album
+    and artist, so a hot track is a single row in those joins.
+    """
     star = Star(spark, source_dir, keyed=False)
-    per = star.fact_lines.groupBy("track_id").agg(
-        F.sum("quantity").cast("long").alias("units"), F.sum("line_amount").alias("revenue"))
+    sold = resolved_headers(star.headers, star.customer_dim) \
+        .filter(F.col("h_has_customer") & F.col("h_date_ok"))
+    known = track_bridge(star.landed.track, star.landed.album, star.artist_dim) \
+        .filter(F.col("b_has_album") & F.col("b_has_artist"))
+    per = (star.lines.join(sold, F.col("invoice_id") == F.col("h_invoice_id"), "left_semi")
+           .groupBy("track_id").agg(F.sum("quantity").cast("long").alias("units"),
+                                    F.sum(_amount()).alias("revenue"))
+           .join(known, "track_id", "left_semi"))
     top = per.orderBy(F.col("units").desc_nulls_last(), F.col("track_id").asc()).limit(k)
     w = Window.orderBy(F.col("units").desc_nulls_last(), F.col("track_id").asc())
     names = star.tracks.select("track_id", F.col("name").alias("track_name"))
@@ -187,18 +200,20 @@ def sales_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- point in time ---------------------------------------------------------------
 
-def sale_lines(star: Star) -> DataFrame:
-    """Latest lines joined to their latest header, with a known customer and date."""
-    h = star.headers.filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()) \
-                    .select(F.col("invoice_id").alias("_hid"), "customer_id", "invoice_date")
-    return (star.lines.join(h, F.col("invoice_id") == F.col("_hid")).drop("_hid")
-                .withColumn("sale_date", day_of("invoice_date")))
-
-
 def customer_at_sale(star: Star) -> DataFrame:
-    """Each sale line with the customer version in force on the sale day."""
-    return point_in_time(sale_lines(star), "customer_id", "sale_date", star.customer_dim,
-                         CUSTOMER_SPEC, ["customer_key", "city", "country", "employee_id"])
+    """Each sale line with the customer version in force on the sale day.
+
+    Covers lines whose header has a customer and a date. The version is looked
+    up once per customer and day and reaches the lines through their invoice,
+    so a customer with a large share of all sales is one row a day in the
+    lookup and never a join key of the lines.
+    """
+    h = _known_headers(star).select("invoice_id", "customer_id",
+                                    day_of("invoice_date").alias("sale_date"))
+    versions = point_in_time(h.select("customer_id", "sale_date").distinct(), "customer_id",
+                             "sale_date", star.customer_dim, CUSTOMER_SPEC,
+                             ["customer_key", "city", "country", "employee_id"])
+    return star.lines.join(h.join(versions, ["customer_id", "sale_date"]), "invoice_id")
 
 
 def point_in_time_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,15 +274,20 @@ def support_rep_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_quarter_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per quarter and the customer's country at the time of sale."""
+    """Revenue per quarter and the customer's country at the time of sale.
+
+    Sales are summed per customer and day before the country is looked up.
+    """
     star = Star(spark, source_dir, keyed=False)
-    f = star.fact_with_dates().withColumn("sale_date", F.col("full_date"))
-    pit = point_in_time(f, "customer_id", "sale_date", star.customer_dim, CUSTOMER_SPEC,
+    daily = star.fact_with_dates() \
+        .groupBy("customer_id", "full_date", "year_num", "quarter_name") \
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("line_amount").alias("_revenue"))
+    pit = point_in_time(daily, "customer_id", "full_date", star.customer_dim, CUSTOMER_SPEC,
                         ["country"])
     return pit.groupBy("year_num", "quarter_name", F.col("v_country").alias("country")).agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_lines").alias("lines"),
         F.countDistinct("customer_id").alias("customers"),
-        F.sum("line_amount").alias("revenue"))
+        F.sum("_revenue").cast("decimal(31,2)").alias("revenue"))
 
 
 # --- customers ---------------------------------------------------------------------
