@@ -9,8 +9,6 @@ query over everything that has landed and stops.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,41 +80,30 @@ HEADER_TARGET = T.StructType([
 ])
 
 
+def merge_headers(rows: DataFrame) -> DataFrame:
+    """Per invoice, the latest extract's values and the first extract that held it."""
+    firsts = rows.groupBy("invoice_id").agg(F.min("first_extract").alias("first_extract"))
+    return latest_per_key(rows.drop("first_extract"), "invoice_id", "extract_date") \
+        .join(firsts, "invoice_id").select(*HEADER_TARGET.names)
+
+
 class HeaderUpsert:
-    """A current-invoice table: each batch is merged in, later extracts overwrite.
+    """A current-invoice table: later extracts overwrite earlier ones.
 
-    Each batch writes the whole merged table as a new version (Parquet has no
-    in-place update); the current table is the latest version.
+    Each batch appends its own merged rows only; the batches are merged with
+    each other when the table is read.
     """
 
     def __init__(self, spark: SparkSession, target_dir: str):
         self.log = BatchLog(spark, target_dir, HEADER_TARGET)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        versions = self.log.with_batch() if before is None else self.log.before(before)
-        last = versions.agg(F.max("batch_id").alias("_last"))
-        return versions.join(F.broadcast(last), F.col("batch_id") == F.col("_last")) \
-                       .drop("_last", "batch_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("invoice_id").isNotNull())
-        cols = [f.name for f in HEADER_TARGET.fields if f.name != "first_extract"]
-        latest = latest_per_key(rows.select(*cols), "invoice_id", "extract_date")
-        firsts = rows.groupBy("invoice_id").agg(F.min("extract_date").alias("first_extract"))
-        incoming = latest.join(firsts, "invoice_id")
-        target = self.current(before=batch_id)
-        t = target.select(*[F.col(c).alias(f"t_{c}") for c in HEADER_TARGET.names])
-        s = incoming.select(*[F.col(c).alias(f"s_{c}") for c in HEADER_TARGET.names])
-        j = t.join(s, F.col("t_invoice_id") == F.col("s_invoice_id"), "full_outer")
-        take_new = F.col("t_invoice_id").isNull() | (
-            F.col("s_invoice_id").isNotNull() & (F.col("s_extract_date") > F.col("t_extract_date")))
-        merged = [F.when(take_new, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-                  for c in cols]
-        first = F.least(F.col("t_first_extract"), F.col("s_first_extract")).alias("first_extract")
-        self.log.write(batch_id, j.select(*merged, first))
+        rows = batch.filter(F.col("invoice_id").isNotNull()) \
+                    .withColumn("first_extract", F.col("extract_date"))
+        self.log.write(batch_id, merge_headers(rows.select(*HEADER_TARGET.names)))
 
     def table(self) -> DataFrame:
-        return self.current()
+        return merge_headers(self.log.read())
 
 
 def stream_header_upsert(spark: SparkSession, landing_dir: str, target_dir: str,

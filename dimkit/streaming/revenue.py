@@ -7,10 +7,10 @@ earlier batches minus the allowed delay, as in Structured Streaming's own
 event-time watermark; keeping it in a table makes the lateness test
 explicit and lets late rows be written out instead of silently dropped.
 
-``DailyTopTracks`` keeps each line's latest version and, per batch, the
-changes it makes to (day, track) line counts, so a line landed again
-retracts its earlier count. The top tracks of each day are ranked from the
-summed counts.
+``DailyTopTracks`` keeps each batch's lines. When the ranking is read, a line
+counts by its latest version and by the sale day its header has by then, so a
+line landed again replaces its earlier version, and a line counts even where
+its header lands after it.
 """
 
 from __future__ import annotations
@@ -82,55 +82,33 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, out_dir: str,
     return job.result()
 
 
-_CURRENT = T.StructType([T.StructField("invoice_line_id", T.LongType()),
-                         T.StructField("extract_date", T.DateType()),
-                         T.StructField("day", T.DateType()),
-                         T.StructField("track_id", T.LongType())])
-_DELTA = T.StructType([T.StructField("day", T.DateType()),
-                       T.StructField("track_id", T.LongType()),
-                       T.StructField("lines", T.LongType())])
+_LINE = T.StructType([T.StructField("invoice_line_id", T.LongType()),
+                      T.StructField("extract_date", T.DateType()),
+                      T.StructField("invoice_id", T.LongType()),
+                      T.StructField("track_id", T.LongType())])
 
 
 class DailyTopTracks:
-    """Line counts per (sale day, track) maintained from a line stream.
-
-    The sale day comes from the header table (latest row per invoice), a
-    static table joined to each batch.
-    """
+    """Line counts per (sale day, track) from a line stream and the landed headers."""
 
     def __init__(self, spark: SparkSession, out_dir: str, headers: DataFrame):
-        self.days = latest_per_key(headers.filter(F.col("invoice_id").isNotNull()),
-                                   "invoice_id", "extract_date") \
-            .select("invoice_id", F.to_date("invoice_date").alias("day"))
-        self.current = BatchLog(spark, f"{out_dir}/current", _CURRENT)
-        self.delta = BatchLog(spark, f"{out_dir}/delta", _DELTA)
+        self.days = latest_per_key(
+            headers.filter(F.col("invoice_id").isNotNull())
+                   .select("invoice_id", "invoice_date", "extract_date"),
+            "invoice_id", "extract_date") \
+            .select("invoice_id", F.to_date("invoice_date").alias("day")) \
+            .filter(F.col("day").isNotNull())
+        self.lines = BatchLog(spark, f"{out_dir}/lines", _LINE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(batch.filter(F.col("invoice_line_id").isNotNull()),
-                              "invoice_line_id", "extract_date")
-        rows = rows.join(self.days, "invoice_id", "left") \
-                   .select("invoice_line_id", "extract_date", "day", "track_id")
-        known = latest_per_key(self.current.before(batch_id).drop("batch_id"),
-                               "invoice_line_id", "extract_date")
-        k = known.select(*[F.col(c).alias(f"k_{c}") for c in _CURRENT.names])
-        j = rows.join(k, F.col("invoice_line_id") == F.col("k_invoice_line_id"), "left")
-        newer = F.col("k_invoice_line_id").isNull() | (F.col("extract_date") > F.col("k_extract_date"))
-        changed = j.filter(newer)
-        counted = F.col("day").isNotNull() & F.col("track_id").isNotNull()
-        was_counted = F.col("k_day").isNotNull() & F.col("k_track_id").isNotNull()
-        plus = changed.filter(counted).select("day", "track_id", F.lit(1).alias("lines"))
-        minus = changed.filter(F.col("k_invoice_line_id").isNotNull() & was_counted) \
-                       .select(F.col("k_day").alias("day"), F.col("k_track_id").alias("track_id"),
-                               F.lit(-1).alias("lines"))
-        deltas = plus.unionByName(minus).groupBy("day", "track_id") \
-                     .agg(F.sum("lines").alias("lines"))
-        self.delta.write(batch_id, deltas)
-        self.current.write(batch_id, changed.select(*_CURRENT.names))
+        rows = batch.filter(F.col("invoice_line_id").isNotNull()).select(*_LINE.names)
+        self.lines.write(batch_id, latest_per_key(rows, "invoice_line_id", "extract_date"))
 
     def counts(self) -> DataFrame:
-        return self.delta.read().groupBy("day", "track_id") \
-                   .agg(F.sum("lines").cast("long").alias("lines")) \
-                   .filter(F.col("lines") > 0)
+        current = latest_per_key(self.lines.read(), "invoice_line_id", "extract_date")
+        return (current.filter(F.col("track_id").isNotNull())
+                       .join(self.days, "invoice_id")
+                       .groupBy("day", "track_id").agg(F.count(F.lit(1)).alias("lines")))
 
     def top(self, k: int = 3) -> DataFrame:
         ranked = top_k_per_group(self.counts(), ["day"],
@@ -146,6 +124,3 @@ def stream_daily_top_tracks(spark: SparkSession, landing_dir: str, headers: Data
     trigger_available_now(landed_stream(spark, landing_dir, INVOICE_LINE.schema), job,
                           checkpoint_dir)
     return job.top(k)
-
-
-
