@@ -11,12 +11,18 @@ Folder layout under the warehouse root:
 * ``sales_fact_rejected/loaded_on=D``: lines run D could not resolve, whole,
   with the first failing test; the next run retries them with the lines
   landed since, so no run reads older extracts again;
-* ``_progress``: one row per (load date, step) completed.
+* ``_progress``: one row per (load date, step) completed, with the number of
+  snapshot rows that had landed up to that date.
 
 A stopped run is resumed by running the same load date again: completed
 steps are skipped, and a step that was interrupted rewrites its own folder.
 A load date earlier than the latest completed one is refused before anything
 is written.
+
+Snapshot files may land after the load of their date. The next run then counts
+more snapshot rows than the progress rows do. It first redoes the dimensions
+and the fact of that load and of all later ones, since each builds on the one
+before.
 """
 
 from __future__ import annotations
@@ -40,6 +46,10 @@ from dimkit.session import new_run_dir
 from dimkit.sources.catalog import INVOICE_LINE
 
 STEPS = ("date_dim", "time_dim", "customer_dim", "artist_dim", "sales_fact")
+# Steps whose result depends on the snapshots.
+SNAPSHOT_STEPS = STEPS[2:]
+
+PROGRESS_SCHEMA = "load_date date, step string, snapshot_rows long"
 
 FACT_COLUMNS = ["invoice_line_id", "invoice_id", "customer_id", "customer_key", "artist_id",
                 "artist_key", "date_key", "line_amount", "total_sale_amt", "loaded_on"]
@@ -74,24 +84,26 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.landed = landed
         self.source_id = source_id
-        self._done: set[tuple[dt.date, str]] | None = None
+        self._done: dict[tuple[dt.date, str], int] | None = None
 
     # --- progress ---------------------------------------------------------------
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def progress(self, refresh: bool = False) -> set[tuple[dt.date, str]]:
-        """Completed (load date, step) pairs: a few rows per load run."""
+    def progress(self, refresh: bool = False) -> dict[tuple[dt.date, str], int]:
+        """Completed (load date, step) pairs, a few per load run, with the snapshot rows they knew."""
         if self._done is None or refresh:
-            done = read_if_exists(self.spark, self._path("_progress"))
-            self._done = set() if done is None else {
-                (r["load_date"], r["step"]) for r in done.collect()}
+            self._done = {}
+            if read_if_exists(self.spark, self._path("_progress")) is not None:
+                for r in self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._path("_progress")).collect():
+                    pair = (r["load_date"], r["step"])
+                    self._done[pair] = max(self._done.get(pair, 0), r["snapshot_rows"] or 0)
         return self._done
 
-    def _mark(self, load_date: dt.date, step: str) -> None:
-        row = self.spark.createDataFrame([(load_date, step)], "load_date date, step string")
+    def _mark(self, load_date: dt.date, step: str, snapshot_rows: int) -> None:
+        row = self.spark.createDataFrame([(load_date, step, snapshot_rows)], PROGRESS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._path("_progress"))
-        self.progress().add((load_date, step))
+        self.progress()[load_date, step] = snapshot_rows
 
     def completed_loads(self, step: str) -> list[dt.date]:
         return sorted(d for d, s in self.progress() if s == step)
@@ -129,16 +141,42 @@ class Warehouse:
             dt.date.fromisoformat(load_date)
         self.progress(refresh=True)
         self.check_order(load_date)
-        done = set(self.progress())
+        landed = self._snapshot_rows()
+        for d in self._loads_to_redo(load_date, landed):
+            self._run_steps(d, _rows_up_to(d, landed))
+        self._run_steps(load_date, _rows_up_to(load_date, landed), stop_after)
+
+    def _run_steps(self, load_date: dt.date, snapshot_rows: int, stop_after: str | None = None) -> None:
+        """Run the steps of one load that are not complete for so many landed snapshot rows."""
+        done = {step for (d, step), known in self.progress().items()
+                if d == load_date and (step not in SNAPSHOT_STEPS or known >= snapshot_rows)}
         if self._has_late_lines(load_date):
-            done.discard((load_date, "sales_fact"))
+            done.discard("sales_fact")
         for step in STEPS:
-            if (load_date, step) not in done:
+            if step not in done:
                 getattr(self, f"_step_{step}")(load_date)
-                self._mark(load_date, step)
+                self._mark(load_date, step, snapshot_rows)
             if step == stop_after:
                 raise LoadStopped(f"stopped after {step} of {load_date}")
 
+    def _snapshot_rows(self) -> dict[dt.date, int]:
+        """Landed snapshot rows of both dimensions by load date."""
+        dates = self.landed.customer_snapshot.select("load_date") \
+                    .union(self.landed.artist_snapshot.select("load_date"))
+        return {r["load_date"]: r["count"]
+                for r in dates.dropna().groupBy("load_date").count().collect()}
+
+    def _loads_to_redo(self, load_date: dt.date, landed: dict[dt.date, int]) -> list[dt.date]:
+        """Loads before ``load_date`` that miss snapshot rows landed since, in order.
+
+        A date whose whole snapshot landed after a later load is among them.
+        """
+        done = self.progress()
+        outgrown = {d for (d, step), known in done.items()
+                    if step in SNAPSHOT_STEPS and d <= load_date and known < _rows_up_to(d, landed)}
+        skipped = {d for d in landed if outgrown and d < max(outgrown) and (d, "sales_fact") not in done}
+        return sorted((outgrown | skipped) - {load_date})
+
     def _has_late_lines(self, load_date: dt.date) -> bool:
         """Whether lines landed for the latest completed load that it has neither stored nor rejected.
 
@@ -232,6 +270,10 @@ class Warehouse:
                           F.col("n").cast("long").alias("row_count"))
 
 
+def _rows_up_to(load_date: dt.date, landed: dict[dt.date, int]) -> int:
+    return sum(n for d, n in landed.items() if d <= load_date)
+
+
 def load_dates_of(landed: Landed) -> list[dt.date]:
     """Every load run: the load dates of the snapshots and the extract dates of sales."""
     dates = (landed.customer_snapshot.select(F.col("load_date").alias("d"))

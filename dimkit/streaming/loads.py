@@ -1,9 +1,9 @@
 """Warehouse loads driven by arriving snapshot files.
 
-Each micro-batch of the snapshot stream carries whole load dates; the
-batch handler applies them in date order. A load date already applied (its
-progress row exists) is skipped, so files seen again after a restart change
-nothing.
+A micro-batch names the load dates of which files arrived. The batch handler
+applies all landed rows of these dates in date order, and then applies the later
+loads again, since each builds on the one before. So a load may arrive in several
+files and at any time, and files seen again after a restart change nothing.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ def _batch_dates(batch: DataFrame, column: str) -> list[dt.date]:
 
 
 class SnapshotApply:
-    """Apply customer snapshot loads to a Type 2 dimension, once per load date."""
+    """Apply the customer snapshot loads of a landing folder to a Type 2 dimension."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, source_id: str = SOURCE_TAG):
+    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str,
+                 source_id: str = SOURCE_TAG):
         self.spark = spark
+        self.landing_dir = landing_dir
         self.out_dir = out_dir.rstrip("/")
         self.source_id = source_id
 
@@ -43,19 +45,18 @@ class SnapshotApply:
         return self.spark.read.parquet(f"{self.out_dir}/dim/load_date={load_date.isoformat()}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for d in _batch_dates(batch, "load_date"):
-            applied = self.applied()
-            if d in applied:
-                continue
-            if applied and d < applied[-1]:
-                raise ValueError(f"load {d} arrived after the later load {applied[-1]}")
-            rows = batch.filter(F.col("load_date") == F.lit(d))
-            accepted, _ = staged_customers(rows)
-            previous = self.dimension(applied[-1]) if applied else None
+        dates, applied = _batch_dates(batch, "load_date"), self.applied()
+        landed = self.spark.read.schema(CUSTOMER_SNAPSHOT.schema).parquet(self.landing_dir)
+        for d in sorted({*dates, *[a for a in applied if dates and a > dates[0]]}):
+            accepted, _ = staged_customers(landed.filter(F.col("load_date") == F.lit(d)))
+            earlier = [a for a in applied if a < d]
+            previous = self.dimension(earlier[-1]) if earlier else None
             write_load(previous, accepted.drop("load_date"), CUSTOMER_SPEC, d,
                        f"{self.out_dir}/dim/load_date={d.isoformat()}", source_id=self.source_id)
-            self.spark.createDataFrame([(d,)], "load_date date").write.mode("append") \
-                .parquet(f"{self.out_dir}/_applied")
+            if d not in applied:
+                self.spark.createDataFrame([(d,)], "load_date date").write.mode("append") \
+                    .parquet(f"{self.out_dir}/_applied")
+                applied = sorted([*applied, d])
 
     def current(self) -> DataFrame | None:
         applied = self.applied()
@@ -65,7 +66,7 @@ class SnapshotApply:
 def stream_snapshot_apply(spark: SparkSession, landing_dir: str, out_dir: str,
                           checkpoint_dir: str) -> DataFrame | None:
     """Apply every landed customer snapshot load; the dimension after the last."""
-    job = SnapshotApply(spark, out_dir)
+    job = SnapshotApply(spark, landing_dir, out_dir)
     trigger_available_now(landed_stream(spark, landing_dir, CUSTOMER_SNAPSHOT.schema), job,
                           checkpoint_dir)
     return job.current()
@@ -79,8 +80,9 @@ class FactLoad:
 
     The warehouse reads the landing folders as tables, so a load sees all
     extracts landed up to its date. When a file arrives after the load of its
-    date, the latest load runs again and takes the lines it has not seen; a
-    date without new lines is a no-op.
+    date, the latest load runs again and takes the lines it has not seen; late
+    snapshot rows also redo the loads they belong to. Without new rows this is
+    a no-op.
     """
 
     def __init__(self, warehouse: Warehouse):

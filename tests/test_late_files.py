@@ -1,4 +1,4 @@
-"""Lines of a file that arrives after its load are still loaded."""
+"""Rows of a file that arrives after its load are still loaded."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from dimkit.plans.store import Landed
+from dimkit.plans.store import Landed, customer_dim
 from dimkit.plans.warehouse import Warehouse, load_dates_of
-from dimkit.streaming.loads import FactLoad
+from dimkit.streaming.loads import FactLoad, stream_snapshot_apply
 
 
 def test_second_half_of_an_extract_is_not_lost(spark, sf_small, tmp_path):
@@ -37,3 +37,49 @@ def test_second_half_of_an_extract_is_not_lost(spark, sf_small, tmp_path):
     assert stored.count() > before
     assert stored.count() == stored.distinct().count()
     assert due.exceptAll(stored.unionByName(rejected.select("invoice_line_id"))).isEmpty()
+
+
+def _land(spark, source, target, table, rows):
+    spark.read.parquet(f"{source}/{table}.parquet").filter(rows) \
+         .write.mode("append").parquet(f"{target}/{table}.parquet")
+
+
+def test_late_snapshot_files_change_the_dimension_as_if_on_time(spark, sf_small, tmp_path):
+    first, second, third = load_dates_of(Landed(spark, sf_small))[:3]
+    landing, target = str(tmp_path / "landed"), f"{tmp_path}/landed/customer_snapshot.parquet"
+    half = F.col("customer_id") % 2 == 0
+    arrivals = [F.col("load_date") == F.lit(first), (F.col("load_date") == F.lit(third)) & half,
+                F.col("load_date") == F.lit(second), (F.col("load_date") == F.lit(third)) & ~half]
+    for rows in arrivals:
+        _land(spark, sf_small, landing, "customer_snapshot", rows)
+        got = stream_snapshot_apply(spark, target, str(tmp_path / "dim"), str(tmp_path / "seen"))
+    want = customer_dim(Landed(spark, landing))
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).isEmpty()
+
+
+def test_late_snapshot_files_redo_the_loads_they_belong_to(spark, sf_small, tmp_path):
+    first, second = load_dates_of(Landed(spark, sf_small))[:2]
+    landing = str(tmp_path / "landed")
+    for table in ("album", "track", "genre"):
+        _land(spark, sf_small, landing, table, F.lit(True))
+    for table in ("invoice", "invoice_line"):
+        _land(spark, sf_small, landing, table, F.col("extract_date") <= F.lit(second))
+    late = {"customer_snapshot": F.col("customer_id") % 2 == 0, "artist_snapshot": F.col("artist_id") % 3 == 0}
+    for table, rows in late.items():
+        _land(spark, sf_small, landing, table, (F.col("load_date") <= F.lit(second)) & ~rows)
+    warehouse = Warehouse(spark, str(tmp_path / "star"), Landed(spark, landing))
+    warehouse.run_load(first)
+    warehouse.run_load(second)
+    for table, rows in late.items():
+        _land(spark, sf_small, landing, table, (F.col("load_date") <= F.lit(second)) & rows)
+    FactLoad(warehouse)(spark.createDataFrame([(first,), (second,)], "load_date date"), 1)
+
+    on_time = Warehouse(spark, str(tmp_path / "on_time"), Landed(spark, landing))
+    on_time.run_load(first)
+    on_time.run_load(second)
+    for got, want in [(warehouse.fact(), on_time.fact()),
+                      *[(warehouse.dimension(name, second), on_time.dimension(name, second))
+                        for name in ("customer_dim", "artist_dim")]]:
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty()
