@@ -16,8 +16,14 @@ from dimkit.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null, empty or without any letter."""
-    find = language.language_of(language.learn_languages(docs))
+    """Drop documents in no recognisable language: null, empty or without any letter.
+
+    Without any labelled text no language can be told, and every text with a letter stays.
+    """
+    network = language.learn_languages(docs)
+    if network is None:
+        return docs.filter(language.has_letter("text"))
+    find = language.language_of(network)
     return docs.withColumn("_found", find("text")["lang"]) \
                .filter(F.col("_found") != language.UNKNOWN).drop("_found")
 

@@ -199,6 +199,11 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -
     return fit_network(windows, [row.lang for row in sample])
 
 
+def has_letter(text: str) -> Column:
+    """Whether the text column holds any letter; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(network: ByteNetwork | None) -> Callable[[str], Column]:
     """A function of a text column's name giving struct<lang, score> of its whole text.
 
@@ -222,5 +227,4 @@ def language_of(network: ByteNetwork | None) -> Callable[[str], Column]:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if network is None:
         return lambda text: unknown
-    return lambda text: F.when(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)),
-                               predict(F.col(text))).otherwise(unknown)
+    return lambda text: F.when(has_letter(text), predict(F.col(text))).otherwise(unknown)

@@ -40,3 +40,11 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert "abcdef123456" not in text.text and text.n_chars == len(text.text)
     assert {r.text for r in docs.filter("doc_id < 60").collect()} == set(clean.values())
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "copy_no"]
+
+
+def test_unlabelled_texts_pass_the_language_stage(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "другие слова", None), (3, "12 + 3", None), (4, "", None),
+            (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
