@@ -29,16 +29,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Ids may be missing or repeat, so each row gets a number of its own, written with it.
+    """
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    chosen = groups.join(rows.select("_row", "doc_id"), "_row") \
+                   .groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
+    """Drop documents that hold most of a benchmark item.
+
+    Only the text decides, so its hash stands for the id, which may be missing or repeat.
+    """
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    leaks = decontaminate.leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("text")
+    leaks = decontaminate.leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark) \
+        .select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", key).join(leaks, "_text", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

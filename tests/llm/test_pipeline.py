@@ -48,3 +48,21 @@ def test_unlabelled_texts_pass_the_language_stage(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_missing_and_repeated_ids_neither_save_copies_nor_drop_clean_texts(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, d, item = (" ".join(str(rng.random()) for _ in range(40)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, a), (2, b), (3, b), (3, c), (None, d), (None, d),
+            (4, item), (None, item + " end"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string") \
+        .write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage):
+        return sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    assert left(corpus_pipeline.keep_one_of_each_group) == sorted(
+        [(1, a), (2, b), (3, c), (None, d), (4, item), (None, None), (None, None)], key=str)
+    docs = docs.unionByName(spark.createDataFrame([(4, c)], docs.schema))
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted([*rows[:8], *rows[10:], (4, c)], key=str)
