@@ -178,18 +178,21 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -
     """Fit a network on rows (text, lang); None if no row has both.
 
     At most ``sample_windows`` windows reach the fit. They are chosen by a hash
-    of the text, about equally many of each language, whatever its share.
+    of the text, about equally many of each language, whatever its share. Copies
+    of a text count once.
     """
     usable = labelled.select("text", "lang").dropna()
+    code = F.xxhash64("text", F.lit(11))
     # One number per language, as in the network itself.
-    sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    sizes = {row.lang: row.n for row in usable.select("lang", code.alias("code")).distinct()
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return None
     size_of = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
     # Of each language, about as many texts lie below any limit, whatever its size.
-    order = (F.xxhash64("text", F.lit(11)) / F.lit(2.0 ** 64) + 0.5) * size_of[F.col("lang")]
+    order = (code / F.lit(2.0 ** 64) + 0.5) * size_of[F.col("lang")]
     sample = usable.withColumn("_order", order).filter(F.col("_order") <= sample_windows) \
-        .select("lang", "_order", F.explode(_some_windows("text")).alias("window")) \
+        .select("lang", "_order", F.explode(_some_windows("text")).alias("window")).distinct() \
         .orderBy("_order", "lang", "window").limit(sample_windows).collect()
     if not sample:
         return None

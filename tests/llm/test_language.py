@@ -42,3 +42,10 @@ def test_nothing_to_learn_from(spark):
     got = spark.createDataFrame([("some text",)], "text string") \
                .select(language_of(None)("text").alias("f")).select(F.col("f.lang")).first()
     assert got.lang == "und"
+
+
+def test_copies_of_a_text_do_not_change_the_network(spark):
+    rows = made_up_rows(4, 40, (20, 60))
+    once, often = (learn_languages(spark.createDataFrame(part, "text string, lang string"), 60)
+                   for part in (rows, rows + rows[:3] * 200))
+    assert (once.vectors == often.vectors).all() and (once.dense == often.dense).all()
