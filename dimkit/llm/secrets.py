@@ -3,9 +3,9 @@
 The patterns cover assignments to telling names, access keys and long
 hexadecimal strings. What they find serves as labelled examples: a
 probabilistic automaton is inferred for each kind, and one for other long
-tokens. Every other long token is then scored by each automaton. One that fits
-a credential's format much better than ordinary text becomes a span of kind
-``format``.
+tokens. Every long token that the patterns do not cover whole is then scored by
+each automaton. One that fits a credential's format much better than ordinary
+text becomes a span of kind ``format``.
 """
 
 from __future__ import annotations
@@ -57,15 +57,23 @@ def known_spans(text: str) -> list[tuple[str, int, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def other_tokens(text: str, spans: list[tuple[str, int, int, int]]) -> Iterator[re.Match]:
-    """Long tokens that overlap no known span."""
-    taken = iter(sorted((start, end) for _, start, end, _ in spans))
+def long_tokens(text: str, spans: list[tuple[str, int, int, int]]) -> Iterator[tuple[re.Match, bool]]:
+    """Long tokens that known spans do not cover whole, and whether one overlaps them."""
+    joined: list[list[int]] = []
+    for start, end in sorted((start, end) for _, start, end, _ in spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    taken = iter(joined)
     now = next(taken, None)
     for token in TOKEN.finditer(text):
         while now and now[1] <= token.start():
             now = next(taken, None)
         if not now or now[0] >= token.end():
-            yield token
+            yield token, False
+        elif now[0] > token.start() or now[1] < token.end():
+            yield token, True
 
 
 @arrow_udf(_VALUES)
@@ -75,7 +83,7 @@ def _examples(texts: pa.Array) -> pa.Array:
         text = value.as_py() or ""
         spans = known_spans(text)
         out.append([{"kind": kind, "value": text[start:end]} for kind, _, end, start in spans]
-                   + [{"kind": ORDINARY, "value": m[0]} for m in other_tokens(text, spans)])
+                   + [{"kind": ORDINARY, "value": m[0]} for m, known in long_tokens(text, spans) if not known])
     return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
 
@@ -136,7 +144,7 @@ def secret_spans(formats: Formats | None) -> Callable[[str], Column]:
             known = known_spans(text)
             spans = [span[:3] for span in known]
             if formats:
-                spans += [("format", m.start(), m.end()) for m in other_tokens(text, known)
+                spans += [("format", m.start(), m.end()) for m, _ in long_tokens(text, known)
                           if formats.fits(m[0])]
             spans.sort(key=lambda s: (s[1], order[s[0]]))
             out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
