@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm import (
-    decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, repeats, secrets,
+    bpe, decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, repeats, secrets,
 )
 
 
@@ -100,3 +100,13 @@ def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", (F.length("kept") + removed).alias("n_bytes"),
                       removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of the tokens and of the text they decode to."""
+    content = bpe.tokenizer_json()
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    rows = bpe.decoded(bpe.encoded(docs, content), content)
+    return rows.select("doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
