@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dimkit.llm import (
     bpe, decontaminate, language, mixing, near_duplicates, nearest, personal_data, quality, repeats, secrets,
+    whitening,
 )
 
 
@@ -110,3 +111,18 @@ def token_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on up to 16 whitened components, one row each, with checks of the projection.
+
+    Deviations beyond the range of a long are given as its largest value.
+    """
+    found = whitening.whiten(table(spark, source_dir, "embeddings"))
+    largest = F.lit((1 << 63) - 1).cast(whitening.EXACT)
+    explained = F.get(F.lit(found.explained).cast("array<double>"), F.col("k"))
+    return found.rows.select("vec_id", F.least("deviation", largest).cast("long").alias("deviation"),
+                             F.posexplode("whitened").alias("k", "whitened")) \
+        .select("vec_id", (F.col("k") + 1).alias("component"),
+                F.lit(found.vectors).cast("long").alias("n"), "deviation", "whitened",
+                explained.alias("explained"), F.lit(found.identity_error).alias("identity_error"))
