@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -71,10 +72,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _blocks(numbered: DataFrame, width: int) -> BlockMatrix:
-    """The column ``centred`` as a matrix of blocks as wide as the vectors."""
+    """The column ``centred`` as a matrix of blocks as wide as the vectors, kept for several products."""
     rows = numbered.select("index", array_to_vector("centred").alias("vector"))
     return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector"), 0, width) \
-        .toBlockMatrix(BLOCK_ROWS, width)
+        .toBlockMatrix(BLOCK_ROWS, width).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -136,10 +137,12 @@ def whiten(vectors: DataFrame, components: int = 16) -> Whitening:
     right = BlockMatrix(spark.sparkContext.parallelize([((0, 0), dense)], 1), width, len(kept))
 
     def projected(rows: DataFrame, blocks: BlockMatrix) -> tuple[DataFrame, BlockMatrix]:
-        product = blocks.multiply(right)
-        found = callMLlibFunc("getIndexedRows", product.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
+        product = blocks.multiply(right).persist(StorageLevel.MEMORY_AND_DISK)
+        indexed = product.toIndexedRowMatrix()
+        found = callMLlibFunc("getIndexedRows", indexed._java_matrix_wrapper._java_model)
         whitened = found.select("index", vector_to_array("vector").alias("whitened"))
-        return rows.select("index", "vec_id", "deviation").join(whitened, "index").drop("index"), product
+        done = settled(rows.select("index", "vec_id", "deviation").join(whitened, "index").drop("index"))
+        return done, product
 
     rows, product = projected(fitted, matrix)
     error = np.abs(_scatter(product) / n - np.eye(len(kept))).max()
