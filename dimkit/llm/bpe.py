@@ -16,25 +16,42 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from dimkit.llm.steps import give_back_memory
 from dimkit.llm.textcodes import pieces
 
 # A longer text is halved; a window starts with this many characters on each side of a cut.
 PART_CHARS = 16_384
 WINDOW_CHARS = 64
+# Text encoded at once: until its ids are read, a token takes a hundred times its bytes.
+ENCODED_BYTES = 1 << 18
 
 # (id, start, end) of each token, in characters of the whole text.
 Tokens = np.ndarray
 
 
+@contextmanager
+def _threads(wanted: bool) -> Iterator[None]:
+    """Let the tokenizer use threads or not. Short texts need none, since Spark fills the cores."""
+    before = os.environ.get("TOKENIZERS_PARALLELISM", "false")
+    os.environ["TOKENIZERS_PARALLELISM"] = str(wanted).lower()
+    try:
+        yield
+    finally:
+        os.environ["TOKENIZERS_PARALLELISM"] = before
+
+
 def _halves(start: int, end: int, limit: int) -> Iterator[tuple[int, int]]:
     if end - start <= limit:
         yield start, end
@@ -50,7 +67,8 @@ def _encode(tokenizer: Tokenizer, text: str, spans: list[tuple[int, int]]) -> li
     for (start, _), part in zip(spans, found, strict=True):
         tokens = np.empty((len(part.ids), 3), dtype=np.int64)
         tokens[:, 0] = part.ids
-        tokens[:, 1:] = np.array(part.offsets, dtype=np.int64).reshape(-1, 2) + start
+        ends = np.fromiter(chain.from_iterable(part.offsets), np.int64, 2 * len(tokens))
+        tokens[:, 1:] = ends.reshape(-1, 2) + start
         out.append(tokens)
     return out
 
@@ -105,17 +123,18 @@ def _join(tokenizer: Tokenizer, text: str, pairs: list[tuple], window: int) -> l
 
 
 def encode_long(tokenizer: Tokenizer, text: str, part: int = PART_CHARS,
-                window: int = WINDOW_CHARS) -> np.ndarray:
+                window: int = WINDOW_CHARS) -> list[int]:
     """The ids of one text, encoded in halves."""
     # A cut may fall into a special token, which a window must show whole.
     special = tokenizer.get_added_tokens_decoder().values()
     window = max([window, *(len(token.content) for token in special)])
     spans = list(_halves(0, len(text), part))
-    row = [(a, b, tokens) for (a, b), tokens in zip(spans, _encode(tokenizer, text, spans), strict=True)]
+    with _threads(True):
+        row = [(a, b, tokens) for (a, b), tokens in zip(spans, _encode(tokenizer, text, spans), strict=True)]
     while len(row) > 1:
         pairs = list(zip(row[::2], row[1::2], strict=False))
         row = _join(tokenizer, text, pairs, window) + row[2 * len(pairs):]
-    return row[0][2][:, 0]
+    return row[0][2][:, 0].tolist()
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -130,31 +149,39 @@ def load(content: str) -> Tokenizer:
     return tokenizer
 
 
-def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
+            decoded: str | None = None) -> DataFrame:
     """Add the column ``ids``: the tokens of ``text`` as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the content of a tokenizer file (see ``tokenizer_json``); it
-    is sent to every executor once. Null and empty texts have no tokens. A column
-    that is already called ``ids`` is replaced.
+    is sent to every executor once. Null and empty texts have no tokens. With
+    ``decoded``, a column of that name holds what the tokens decode to, without
+    another pass. Columns that already have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @arrow_udf(T.BinaryType())
+    @arrow_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())]))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load(shared.value)
         for texts in batches:
-            out = []
-            # A megabyte of text at once: a token takes far more memory than its characters.
-            for piece in pieces(pa.record_batch([texts], ["text"])):
+            packed, back = [], []
+            for piece in pieces(pa.record_batch([texts], ["text"]), limit=ENCODED_BYTES):
                 values = [value or "" for value in piece.column(0).to_pylist()]
                 short = [value for value in values if len(value) <= PART_CHARS]
-                found = iter(own.encode_batch_fast(short, add_special_tokens=False))
+                with _threads(False):
+                    found = iter(own.encode_batch_fast(short, add_special_tokens=False))
                 for value in values:
                     row = encode_long(own, value) if len(value) > PART_CHARS else next(found).ids
-                    out.append(np.asarray(row, dtype="<u4").tobytes())
-            yield pa.array(out, pa.binary())
-
-    return docs.withColumn(ids, encode(text))
+                    packed.append(np.asarray(row, dtype="<u4").tobytes())
+                    back.append(own.decode(row, skip_special_tokens=False) if decoded else None)
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.string())],
+                                             ["ids", "text"])
+            give_back_memory()
+
+    rows = docs.withColumn(ids, encode(text))
+    if decoded:
+        rows = rows.withColumn(decoded, F.col(ids)["text"])
+    return rows.withColumn(ids, F.col(ids)["ids"])
 
 
 def decoded(rows: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

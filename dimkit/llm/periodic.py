@@ -15,14 +15,13 @@ each doubling of the lag, even if all its words are the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
+from dimkit.llm.steps import batchwise
 from dimkit.llm.textcodes import BASE, mix
 
 MIN_WORDS = 12
@@ -115,16 +114,15 @@ def _cut(data: bytes) -> tuple[list[tuple[int, int, int]], bytes]:
 
 
 @arrow_udf(FOUND)
-def _find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        runs, kept = [], []
-        for value in texts.cast(pa.binary()):
-            own, text = _cut(value.as_py() or b"")
-            runs.append([dict(zip(("start", "length", "period"), run, strict=True)) for run in own])
-            kept.append(text)
-        yield pa.StructArray.from_arrays(
-            [pa.array(runs, pa.list_(_RUN)), pa.array(kept, pa.binary()).cast(pa.string())],
-            fields=list(_FOUND))
+@batchwise
+def _find(texts: pa.Array) -> pa.Array:
+    runs, kept = [], []
+    for value in texts.cast(pa.binary()):
+        own, text = _cut(value.as_py() or b"")
+        runs.append([dict(zip(("start", "length", "period"), run, strict=True)) for run in own])
+        kept.append(text)
+    return pa.StructArray.from_arrays(
+        [pa.array(runs, pa.list_(_RUN)), pa.array(kept, pa.binary()).cast(pa.string())], fields=list(_FOUND))
 
 
 def without_repetitions(docs: DataFrame, text: str = "text", found: str = "found") -> DataFrame:

@@ -105,9 +105,8 @@ def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the tokens and of the text they decode to."""
-    content = bpe.tokenizer_json()
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    rows = bpe.decoded(bpe.encoded(docs, content), content)
+    rows = bpe.encoded(docs, bpe.tokenizer_json(), decoded="decoded")
     return rows.select("doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +36,24 @@ def hashed_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     order = F.xxhash64(*keys)
     share = min(1.0, (2.0 * size + 100) / max(1, rows.count()))
     return rows.filter(order / F.lit(2.0 ** 64) + 0.5 <= share).orderBy(order, *keys).limit(size)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps a task's Python worker for later stages, and with it what the
+    allocators hold back.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:  # glibc only
+        trim(0)
+
+
+def batchwise(work: Callable[[pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """An Arrow UDF's function from one for a single batch; memory goes back after each batch."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield work(batch)
+            give_back_memory()
+    return run

@@ -21,7 +21,7 @@ def test_halves_join_exactly():
         parts = rng.sample(PARTS, rng.choice([1, 2, 3, 6, len(PARTS)]))
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 150)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
-        assert bpe.encode_long(tokenizer, text, rng.choice([1, 5, 20]), 1).tolist() == want, text
+        assert bpe.encode_long(tokenizer, text, rng.choice([1, 5, 20]), 1) == want, text
 
 
 def test_round_trip_of_a_table(spark):
@@ -29,9 +29,9 @@ def test_round_trip_of_a_table(spark):
     tokenizer = bpe.load(content)
     texts = [None, "", "Hello there", "x" * 100_000, "one two " * 9000, "\u65e5\u672c" * 20_000]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id int, text string, ids int")
-    rows = bpe.decoded(bpe.encoded(docs, content), content).orderBy("doc_id").collect()
+    rows = bpe.decoded(bpe.encoded(docs, content, decoded="same"), content).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == want
-        assert row.decoded == tokenizer.decode(want, skip_special_tokens=False)
+        assert row.decoded == tokenizer.decode(want, skip_special_tokens=False) == row.same
     assert bpe.encoded(docs.limit(0), content).collect() == []
