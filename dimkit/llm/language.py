@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from dimkit.llm import textcodes
+from dimkit.llm.steps import batchwise
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -162,6 +163,7 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @arrow_udf(T.ArrayType(T.BinaryType()))
+@batchwise
 def _some_windows(texts: pa.Array) -> pa.Array:
     """Up to WINDOWS_PER_TEXT windows of each text, spread evenly over it."""
     out = []
@@ -214,6 +216,7 @@ def language_of(network: ByteNetwork | None) -> Callable[[str], Column]:
     text if there is no network.
     """
     @arrow_udf("struct<lang:string,score:double>")
+    @batchwise
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for part in textcodes.pieces(pa.RecordBatch.from_arrays([texts], names=["text"])):

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from dimkit.llm.automata import Automaton, infer
-from dimkit.llm.steps import hashed_sample
+from dimkit.llm.steps import batchwise, hashed_sample
 from dimkit.session import work_root
 
 KINDS = ("assign", "access", "hex")
@@ -33,6 +33,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 # Automata are inferred from at most this many examples of each kind.
 EXAMPLES = 400
+# So much of a long example shows its format; tokens are still scored whole.
+EXAMPLE_CHARS = 256
 # A format must be likelier than ordinary text by this much for each character (a factor of 1.6),
 # and as likely as all but one in twenty of the examples.
 MARGIN = 0.5
@@ -77,13 +79,15 @@ def long_tokens(text: str, spans: list[tuple[str, int, int, int]]) -> Iterator[t
 
 
 @arrow_udf(_VALUES)
+@batchwise
 def _examples(texts: pa.Array) -> pa.Array:
     out = []
     for value in texts:
         text = value.as_py() or ""
         spans = known_spans(text)
-        out.append([{"kind": kind, "value": text[start:end]} for kind, _, end, start in spans]
-                   + [{"kind": ORDINARY, "value": m[0]} for m, known in long_tokens(text, spans) if not known])
+        out.append([{"kind": kind, "value": text[start:end][:EXAMPLE_CHARS]}
+                    for kind, _, end, start in spans]
+                   + [{"kind": ORDINARY, "value": m[0][:EXAMPLE_CHARS]} for m, known in long_tokens(text, spans) if not known])
     return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
 
@@ -95,6 +99,7 @@ class Formats:
     ordinary: Automaton
 
     def fits(self, token: str) -> bool:
+        """Whether the token has a credential's format and not that of ordinary text."""
         usual = self.ordinary.log_likelihood(token)
         for automaton, least in self.kinds:
             score = automaton.log_likelihood(token)
@@ -102,12 +107,20 @@ class Formats:
                 return True
         return False
 
+    def is_ordinary(self, token: str) -> bool:
+        """Whether ordinary text explains the token clearly better than any credential's format."""
+        usual = self.ordinary.log_likelihood(token)
+        return all(usual - automaton.log_likelihood(token) > MARGIN for automaton, _ in self.kinds)
+
 
 def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats | None:
     """Infer formats from the credentials and long tokens of all texts; None without credentials.
 
     At most ``examples`` distinct strings of each kind reach the inference,
-    chosen by their hash.
+    chosen by their hash, each with its first ``EXAMPLE_CHARS`` characters. Long
+    tokens that fit a credential's format about as well as they fit all long tokens
+    may be credentials themselves, however many there are, and don't count as
+    ordinary text.
     """
     work_root(docs.sparkSession)
     values = docs.filter(F.col("text").isNotNull()) \
@@ -124,7 +137,21 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Formats | None:
             automaton = infer(strings)
             scores = sorted(automaton.log_likelihood(s) for s in strings)
             kinds.append((automaton, scores[len(scores) // 20]))
-    return Formats(kinds, infer(sample(ORDINARY))) if kinds else None
+    if not kinds:
+        return None
+    tokens = sample(ORDINARY)
+    mixed = Formats(kinds, infer(tokens))
+    return Formats(kinds, infer(filter(mixed.is_ordinary, tokens)))
+
+
+def all_spans(text: str, formats: Formats | None) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of all credentials, by start, then kind."""
+    order = {kind: k for k, kind in enumerate([*KINDS, "format"])}
+    known = known_spans(text)
+    spans = [span[:3] for span in known]
+    if formats:
+        spans += [("format", m.start(), m.end()) for m, _ in long_tokens(text, known) if formats.fits(m[0])]
+    return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
 
 def secret_spans(formats: Formats | None) -> Callable[[str], Column]:
@@ -134,42 +161,33 @@ def secret_spans(formats: Formats | None) -> Callable[[str], Column]:
     then kind. Null and empty texts have none. Without formats only the fixed
     patterns count.
     """
-    order = {kind: k for k, kind in enumerate([*KINDS, "format"])}
-
     @arrow_udf(SPANS)
+    @batchwise
     def find(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            text = value.as_py() or ""
-            known = known_spans(text)
-            spans = [span[:3] for span in known]
-            if formats:
-                spans += [("format", m.start(), m.end()) for m, _ in long_tokens(text, known)
-                          if formats.fits(m[0])]
-            spans.sort(key=lambda s: (s[1], order[s[0]]))
-            out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-        return pa.array(out, pa.list_(pa.struct(
-            [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in all_spans(text.as_py() or "", formats)]
+                         for text in texts],
+                        pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return lambda text: find(F.col(text))
 
 
-def redact(docs: DataFrame, spans: str, mark: str = "[REMOVED]") -> DataFrame:
-    """Replace the spans (a column of secret_spans or alike) in ``text``, and drop that column.
+def _redact(text: str | None, formats: Formats | None, mark: str) -> str | None:
+    parts, at = [], 0
+    for _, start, end in all_spans(text or "", formats):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if parts else text
+
 
-    Overlapping spans become one mark. Other columns, n_chars included, stay as they are.
+def without_secrets(formats: Formats | None, mark: str = "[REMOVED]") -> Callable[[str], Column]:
+    """A function of a text column's name giving the text with each credential replaced.
+
+    Overlapping spans of ``secret_spans`` become one mark. A null text stays null.
     """
     @arrow_udf(T.StringType())
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-            parts, at = [], 0
-            for span in own or ():
-                if span["start"] >= at:
-                    parts += [text[at:span["start"]], mark]
-                at = max(at, span["end"])
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pa.array(out, pa.string())
-
-    return docs.withColumn("text", F.when(F.size(spans) > 0, cut(F.col("text"), F.col(spans)))
-                           .otherwise(F.col("text"))).drop(spans)
+    @batchwise
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([_redact(text.as_py(), formats, mark) for text in texts], pa.string())
+
+    return lambda text: clean(F.col(text))
