@@ -23,9 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     network = language.learn_languages(docs)
     if network is None:
         return docs.filter(language.has_letter("text"))
-    find = language.language_of(network)
-    return docs.withColumn("_found", find("text")["lang"]) \
-               .filter(F.col("_found") != language.UNKNOWN).drop("_found")
+    return docs.filter(language.language_of(network)("text")["lang"] != language.UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,14 +32,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     Ids may be missing or repeat, so each row gets a number of its own, written with it.
     """
     path = new_run_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")) \
-        .select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    chosen = groups.join(rows.select("_row", "doc_id"), "_row") \
-                   .groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")) \
+        .select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    chosen = groups.join(rows.select("row", "doc.doc_id"), "row") \
+                   .groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(chosen, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,19 +48,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
     Only the text decides, so its hash stands for the id, which may be missing or repeat.
     """
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    key = F.xxhash64("text")
-    leaks = decontaminate.leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark) \
-        .select(F.col("doc_id").alias("_text")).distinct()
-    return docs.withColumn("_text", key).join(leaks, "_text", "left_anti").select(*docs.columns)
+    key = F.xxhash64("text").alias("doc_id")
+    leaks = decontaminate.leaked_items(docs.select(key, "text"), benchmark).select("doc_id").distinct()
+    return docs.select(key, F.struct("*").alias("doc")).join(leaks, "doc_id", "left_anti").select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    find = secrets.secret_spans(secrets.learn_formats(docs))
-    cleaned = secrets.redact(docs.withColumn("_spans", find("text")), "_spans")
+    cleaned = docs.withColumn("text", secrets.without_secrets(secrets.learn_formats(docs))("text"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
