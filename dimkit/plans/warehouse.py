@@ -3,31 +3,34 @@
 Folder layout under the warehouse root:
 
 * ``date_dim``, ``time_dim``: overwritten by every run;
-* ``customer_dim/load_date=D``, ``artist_dim/load_date=D``: the whole
-  dimension after load D, computed from the folder of the previous completed
-  load and the snapshot of D (so rerunning D rewrites the same rows);
-* ``sales_fact/loaded_on=D``: lines first loaded by run D, partitioned by
-  sale year inside; a line id already stored by an earlier run is skipped;
-* ``sales_fact_rejected/loaded_on=D``: lines run D could not resolve, whole,
-  with the first failing test; the next run retries them with the lines
-  landed since, so no run reads older extracts again;
-* ``_progress``: one row per (load date, step) completed, with the number of
-  snapshot rows that had landed up to that date.
-
-A stopped run is resumed by running the same load date again: completed
-steps are skipped, and a step that was interrupted rewrites its own folder.
-A load date earlier than the latest completed one is refused before anything
-is written.
-
-Snapshot files may land after the load of their date. The next run then counts
-more snapshot rows than the progress rows do. It first redoes the dimensions
-and the fact of that load and of all later ones, since each builds on the one
-before.
+* ``customer_dim/load_date=D/run=R``, ``artist_dim/load_date=D/run=R``: the whole
+  dimension after load D, computed from that of the load before and the
+  snapshot of D; the last run counts;
+* ``sales_fact/load_date=D/run=R``: lines first loaded then, partitioned by sale
+  year inside; a line id that is already stored is skipped;
+* ``sales_fact_waiting/load_date=D/run=R``: all lines that could not be resolved so
+  far, whole, with the first failing test; the next run tries them again;
+* ``sales_fact_files/load_date=D/run=R``: line files with no row later than D.
+  Later runs do not read them again;
+* ``_progress``: one row per completed step of a load, with the number of rows
+  that had landed.
+
+A stopped run is resumed by running the same load date again: completed steps
+are skipped, and an interrupted one writes its own folder again. What a
+completed step wrote is never changed. A load date earlier than the latest
+completed one is refused before anything is written.
+
+Files may land after the load of their date. When a load runs again, or the next
+one runs, more rows have landed than the progress rows say. Sales of late files,
+and lines whose header came late, are then loaded; stored facts stay as they
+are. Late snapshot rows change the dimensions from their load on, but every
+version keeps the key it has, and new ones are numbered after the largest key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkit.operators.dedup import latest_per_key
-from dimkit.operators.scd2 import Scd2Spec, write_load
+from dimkit.operators.keys import dense_keys, max_key
+from dimkit.operators.scd2 import Scd2Spec, apply_load, write_load
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, HEADER_COLUMNS, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock,
@@ -46,16 +50,15 @@ from dimkit.session import new_run_dir
 from dimkit.sources.catalog import INVOICE_LINE
 
 STEPS = ("date_dim", "time_dim", "customer_dim", "artist_dim", "sales_fact")
-# Steps whose result depends on the snapshots.
-SNAPSHOT_STEPS = STEPS[2:]
+DIMENSION_STEPS = ("customer_dim", "artist_dim")
 
-PROGRESS_SCHEMA = "load_date date, step string, snapshot_rows long"
+PROGRESS_SCHEMA = "load_date date, step string, landed_rows long"
 
 FACT_COLUMNS = ["invoice_line_id", "invoice_id", "customer_id", "customer_key", "artist_id",
                 "artist_key", "date_key", "line_amount", "total_sale_amt", "loaded_on"]
 
-# The stored fact, with its two partition columns; given explicitly so that a
-# load that appended no rows still reads as an empty table.
+# The stored fact; given explicitly so that a load that appended no rows still
+# reads as an empty table.
 FACT_SCHEMA = T.StructType([
     T.StructField("invoice_line_id", T.LongType()), T.StructField("invoice_id", T.LongType()),
     T.StructField("customer_id", T.LongType()), T.StructField("customer_key", T.LongType()),
@@ -78,58 +81,76 @@ class LoadStopped(Exception):
 class Warehouse:
     """A star stored under one root folder, loaded one load date at a time."""
 
+    steps = STEPS
+    customer_spec = CUSTOMER_SPEC
+
     def __init__(self, spark: SparkSession, root: str, landed: Landed,
                  source_id: str = SOURCE_TAG):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landed = landed
         self.source_id = source_id
-        self._done: dict[tuple[dt.date, str], int] | None = None
+        self._done: dict[tuple[dt.date, str], list[int]] | None = None
 
     # --- progress ---------------------------------------------------------------
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def progress(self, refresh: bool = False) -> dict[tuple[dt.date, str], int]:
-        """Completed (load date, step) pairs, a few per load run, with the snapshot rows they knew."""
+    def progress(self, refresh: bool = False) -> dict[tuple[dt.date, str], list[int]]:
+        """For each completed (load date, step), the landed rows known to each of its runs."""
         if self._done is None or refresh:
             self._done = {}
             if read_if_exists(self.spark, self._path("_progress")) is not None:
                 for r in self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._path("_progress")).collect():
-                    pair = (r["load_date"], r["step"])
-                    self._done[pair] = max(self._done.get(pair, 0), r["snapshot_rows"] or 0)
+                    self._done.setdefault((r["load_date"], r["step"]), []).append(r["landed_rows"] or 0)
         return self._done
 
-    def _mark(self, load_date: dt.date, step: str, snapshot_rows: int) -> None:
-        row = self.spark.createDataFrame([(load_date, step, snapshot_rows)], PROGRESS_SCHEMA)
+    def _mark(self, load_date: dt.date, step: str, landed_rows: int) -> None:
+        row = self.spark.createDataFrame([(load_date, step, landed_rows)], PROGRESS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._path("_progress"))
-        self.progress()[load_date, step] = snapshot_rows
+        self.progress().setdefault((load_date, step), []).append(landed_rows)
 
     def completed_loads(self, step: str) -> list[dt.date]:
         return sorted(d for d, s in self.progress() if s == step)
 
+    def _run_path(self, table: str, load_date: dt.date, step: str, run: int | None = None) -> str:
+        """The folder of one run of a step; by default the run that comes next."""
+        run = len(self.progress().get((load_date, step), ())) if run is None else run
+        return self._path(table, f"load_date={load_date.isoformat()}", f"run={run}")
+
     # --- reading stored tables ------------------------------------------------------
     def dimension(self, name: str, load_date: dt.date) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, f"load_date={load_date.isoformat()}"))
+        """A dimension as the load of a date left it."""
+        last = len(self.progress()[load_date, name]) - 1
+        return self.spark.read.parquet(self._run_path(name, load_date, name, last))
 
     def _previous_dimension(self, name: str, load_date: dt.date) -> DataFrame | None:
         earlier = [d for d in self.completed_loads(name) if d < load_date]
         return self.dimension(name, earlier[-1]) if earlier else None
 
+    def _fact_runs(self, table: str) -> list[str]:
+        """A table's folders of all completed runs of the fact step, in the order of the loads."""
+        return [self._run_path(table, d, "sales_fact", run) for d in self.completed_loads("sales_fact")
+                for run in range(len(self.progress()[d, "sales_fact"]))]
+
     def fact(self, before: dt.date | None = None) -> DataFrame | None:
         """Stored fact rows, optionally only those loaded before a date."""
-        loads = self.completed_loads("sales_fact")
-        if before is not None:
-            loads = [d for d in loads if d < before]
-        if not loads:
+        runs = self._fact_runs("sales_fact")
+        if not runs:
             return None
-        paths = [self._path("sales_fact", f"loaded_on={d.isoformat()}") for d in loads]
-        return (self.spark.read.schema(FACT_SCHEMA).option("basePath", self._path("sales_fact"))
-                .parquet(*paths).select(*FACT_COLUMNS))
+        # Each folder is a table of its own, so that its year partitions are found.
+        stored = self.spark.read.schema(FACT_SCHEMA).option("basePath", self._path("sales_fact")) \
+                     .parquet(*runs).select(*FACT_COLUMNS)
+        return stored if before is None else stored.filter(F.col("loaded_on") < F.lit(before))
+
+    def waiting_lines(self) -> DataFrame | None:
+        """Lines that no load could resolve so far, with the first failing test."""
+        runs = self._fact_runs("sales_fact_waiting")
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(runs[-1]) if runs else None
 
     # --- the load -------------------------------------------------------------------
     def check_order(self, load_date: dt.date) -> None:
-        for name in ("customer_dim", "artist_dim"):
+        for name in DIMENSION_STEPS:
             done = self.completed_loads(name)
             if done and load_date < done[-1]:
                 raise ValueError(f"load date {load_date} is earlier than the latest completed "
@@ -141,24 +162,24 @@ class Warehouse:
             dt.date.fromisoformat(load_date)
         self.progress(refresh=True)
         self.check_order(load_date)
-        landed = self._snapshot_rows()
-        for d in self._loads_to_redo(load_date, landed):
-            self._run_steps(d, _rows_up_to(d, landed))
-        self._run_steps(load_date, _rows_up_to(load_date, landed), stop_after)
-
-    def _run_steps(self, load_date: dt.date, snapshot_rows: int, stop_after: str | None = None) -> None:
-        """Run the steps of one load that are not complete for so many landed snapshot rows."""
-        done = {step for (d, step), known in self.progress().items()
-                if d == load_date and (step not in SNAPSHOT_STEPS or known >= snapshot_rows)}
-        if self._has_late_lines(load_date):
-            done.discard("sales_fact")
-        for step in STEPS:
-            if step not in done:
-                getattr(self, f"_step_{step}")(load_date)
-                self._mark(load_date, step, snapshot_rows)
+        snapshots = self._snapshot_rows()
+        for d in self._loads_to_redo(load_date, snapshots):
+            for step in DIMENSION_STEPS:
+                self._run_step(d, step, _rows_up_to(d, snapshots))
+        due = _rows_up_to(load_date, snapshots)
+        sales = due + self._sales_rows()
+        for step in self.steps:
+            landed_rows = {"date_dim": 0, "time_dim": 0}.get(step, due if step in DIMENSION_STEPS else sales)
+            self._run_step(load_date, step, landed_rows)
             if step == stop_after:
                 raise LoadStopped(f"stopped after {step} of {load_date}")
 
+    def _run_step(self, load_date: dt.date, step: str, landed_rows: int) -> None:
+        """Run a step, unless it has been completed with so many landed rows."""
+        if max(self.progress().get((load_date, step), [-1])) < landed_rows:
+            getattr(self, f"_step_{step}")(load_date)
+            self._mark(load_date, step, landed_rows)
+
     def _snapshot_rows(self) -> dict[dt.date, int]:
         """Landed snapshot rows of both dimensions by load date."""
         dates = self.landed.customer_snapshot.select("load_date") \
@@ -166,85 +187,98 @@ class Warehouse:
         return {r["load_date"]: r["count"]
                 for r in dates.dropna().groupBy("load_date").count().collect()}
 
-    def _loads_to_redo(self, load_date: dt.date, landed: dict[dt.date, int]) -> list[dt.date]:
-        """Loads before ``load_date`` that miss snapshot rows landed since, in order.
+    def _sales_rows(self) -> int:
+        """All landed rows that can make a line resolve; counted from the files' footers."""
+        tables = (self.landed.invoice, self.landed.invoice_line, self.landed.track, self.landed.album)
+        return sum(table.count() for table in tables)
+
+    def _loads_to_redo(self, load_date: dt.date, snapshots: dict[dt.date, int]) -> list[dt.date]:
+        """Loads before ``load_date`` whose dimensions miss snapshot rows landed since, in order.
 
         A date whose whole snapshot landed after a later load is among them.
         """
         done = self.progress()
         outgrown = {d for (d, step), known in done.items()
-                    if step in SNAPSHOT_STEPS and d <= load_date and known < _rows_up_to(d, landed)}
-        skipped = {d for d in landed if outgrown and d < max(outgrown) and (d, "sales_fact") not in done}
+                    if step in DIMENSION_STEPS and d <= load_date and max(known) < _rows_up_to(d, snapshots)}
+        skipped = {d for d in snapshots
+                   if outgrown and d < max(outgrown) and (d, DIMENSION_STEPS[0]) not in done}
         return sorted((outgrown | skipped) - {load_date})
 
-    def _has_late_lines(self, load_date: dt.date) -> bool:
-        """Whether lines landed for the latest completed load that it has neither stored nor rejected.
-
-        Its fact step can run again, since no later load has taken the lines.
-        """
-        loads = self.completed_loads("sales_fact")
-        if not loads or loads[-1] != load_date:
-            return False
-        rejected = self.spark.read.schema(REJECTED_SCHEMA).parquet(
-            self._path("sales_fact_rejected", f"loaded_on={load_date.isoformat()}"))
-        known = self.fact().select("invoice_line_id").unionByName(rejected.select("invoice_line_id"))
-        landed = self.landed.invoice_line.filter(F.col("extract_date") <= F.lit(load_date))
-        return not landed.filter(F.col("invoice_line_id").isNotNull()) \
-                         .join(known, "invoice_line_id", "left_anti").isEmpty()
-
     def _step_date_dim(self, load_date: dt.date) -> None:
         calendar(self.spark).write.mode("overwrite").parquet(self._path("date_dim"))
 
     def _step_time_dim(self, load_date: dt.date) -> None:
         clock(self.spark).write.mode("overwrite").parquet(self._path("time_dim"))
 
-    def _apply(self, name: str, spec: Scd2Spec, accepted: DataFrame, load_date: dt.date) -> None:
-        staged = accepted.filter(F.col("load_date") == F.lit(load_date)).drop("load_date")
-        previous = self._previous_dimension(name, load_date)
-        write_load(previous, staged, spec, load_date,
-                   self._path(name, f"load_date={load_date.isoformat()}"),
-                   source_id=self.source_id)
+    def _apply(self, name: str, spec: Scd2Spec, staged: DataFrame, load_date: dt.date) -> None:
+        previous, path = self._previous_dimension(name, load_date), self._run_path(name, load_date, name)
+        completed = self.completed_loads(name)
+        if not completed or completed[-1] < load_date:
+            write_load(previous, staged, spec, load_date, path, source_id=self.source_id)
+            return
+        # The load is done again, and its versions may have keys already.
+        result = apply_load(previous, staged, spec, load_date, source_id=self.source_id)
+        keep_keys(result, self.dimension(name, completed[-1]), spec, load_date) \
+            .write.mode("overwrite").parquet(path)
+
+    def _staged(self, accepted: DataFrame, load_date: dt.date) -> DataFrame:
+        return accepted.filter(F.col("load_date") == F.lit(load_date)).drop("load_date")
 
     def _step_customer_dim(self, load_date: dt.date) -> None:
         accepted, _ = staged_customers(self.landed.customer_snapshot)
-        self._apply("customer_dim", CUSTOMER_SPEC, accepted, load_date)
+        self._apply("customer_dim", self.customer_spec, self._staged(accepted, load_date), load_date)
 
     def _step_artist_dim(self, load_date: dt.date) -> None:
         accepted, _ = staged_artists(self.landed.artist_snapshot)
-        self._apply("artist_dim", ARTIST_SPEC, accepted, load_date)
-
-    def _step_sales_fact(self, load_date: dt.date) -> None:
-        """Append the lines landed up to this load that resolve and are not yet stored.
-
-        Candidates are chosen by line id, not by extract date, so lines of a
-        file that arrived after the run of its date are loaded by the next run.
-        """
-        as_of = F.lit(load_date)
-        landed = self.landed.invoice_line.filter(F.col("extract_date") <= as_of)
-        stored = self.fact(before=load_date)
+        self._apply("artist_dim", ARTIST_SPEC, self._staged(accepted, load_date), load_date)
+
+    def _unread_lines(self) -> DataFrame | None:
+        """Lines of all files that no completed run has finished with."""
+        runs = self._fact_runs("sales_fact_files")
+        finished = {r["file"] for r in self.spark.read.schema("file string").parquet(*runs).collect()} \
+            if runs else set()
+        files = [f for f in self.landed.invoice_line.inputFiles() if f not in finished]
+        return self.spark.read.schema(INVOICE_LINE.schema).parquet(*files) if files else None
+
+    def _candidates(self, load_date: dt.date) -> DataFrame:
+        """The latest landed row of every line up to a load that is not in the fact yet."""
+        unread, waiting, stored = self._unread_lines(), self.waiting_lines(), self.fact()
+        parts = [part.select(*INVOICE_LINE.columns) for part in (unread, waiting) if part is not None]
+        landed = reduce(DataFrame.unionByName, parts) if parts else self.landed.invoice_line.limit(0)
+        landed = landed.filter(F.col("extract_date") <= F.lit(load_date))
         if stored is not None:
             landed = landed.join(stored.select("invoice_line_id"), "invoice_line_id", "left_anti") \
                            .select(*INVOICE_LINE.columns)
-        lines = latest_per_key(landed, "invoice_line_id", "extract_date")
-        headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= as_of)
+        return latest_per_key(landed, "invoice_line_id", "extract_date")
+
+    def _resolved(self, load_date: dt.date) -> DataFrame:
+        """The candidates with the keys of the versions current after this load."""
+        headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= F.lit(load_date))
                                  .select(*HEADER_COLUMNS), "invoice_id", "extract_date")
-        resolved = resolve_lines(lines, headers, self.landed.track, self.landed.album,
-                                 self.dimension("customer_dim", load_date),
-                                 self.dimension("artist_dim", load_date))
-        tag = f"loaded_on={load_date.isoformat()}"
+        return resolve_lines(self._candidates(load_date), headers, self.landed.track, self.landed.album,
+                             self.dimension("customer_dim", load_date), self.dimension("artist_dim", load_date))
+
+    def _step_sales_fact(self, load_date: dt.date) -> None:
+        """Append the candidates that resolve, and keep the others waiting."""
+        def path(table: str) -> str:
+            return self._run_path(table, load_date, "sales_fact")
+
+        unread = self._unread_lines()
         # Both writes below read the resolved lines; keep them for the second.
-        resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+        resolved = self._resolved(load_date).persist(StorageLevel.MEMORY_AND_DISK)
         (resolved.filter(F.col("reason").isNull())
-                 .withColumn("loaded_on", as_of)
+                 .withColumn("loaded_on", F.lit(load_date))
                  .select(*FACT_COLUMNS)
                  .withColumn("year", year_of_key())
-                 .drop("loaded_on")
-                 .write.mode("overwrite").partitionBy("year")
-                 .parquet(self._path("sales_fact", tag)))
+                 .write.mode("overwrite").partitionBy("year").parquet(path("sales_fact")))
         (resolved.filter(F.col("reason").isNotNull())
                  .select(*INVOICE_LINE.columns, "reason")
-                 .write.mode("overwrite").parquet(self._path("sales_fact_rejected", tag)))
+                 .write.mode("overwrite").parquet(path("sales_fact_waiting")))
         resolved.unpersist()
+        files = self.spark.createDataFrame([], "file string") if unread is None else \
+            unread.groupBy(F.input_file_name().alias("file")).agg(F.max("extract_date").alias("last")) \
+                  .filter(F.col("last") <= F.lit(load_date)).select("file")
+        files.write.mode("overwrite").parquet(path("sales_fact_files"))
 
     # --- reporting ----------------------------------------------------------------------
     def row_counts(self, load_date: dt.date) -> DataFrame:
@@ -270,6 +304,27 @@ class Warehouse:
                           F.col("n").cast("long").alias("row_count"))
 
 
+def keep_keys(dim: DataFrame, known: DataFrame, spec: Scd2Spec, load_date: dt.date) -> DataFrame:
+    """Give the versions that a repeated load opens the keys they have in ``known``, the latest dimension.
+
+    A version that now starts earlier, since the load's late rows hold its values
+    already, keeps its key. Other versions are numbered after the largest known key.
+    """
+    values = F.col(spec.hash_column) if spec.hash_column else F.struct(*spec.tracked)
+    older = dim.filter(F.col(spec.start) < F.lit(load_date))
+    opened = dim.filter(F.col(spec.start) == F.lit(load_date))
+    free = known.filter(F.col(spec.start) >= F.lit(load_date)).join(older, spec.surrogate, "left_anti")
+    first = free.groupBy(F.col(spec.key).alias("_key")).agg(
+        F.min_by(F.struct(F.col(spec.surrogate).alias("key"), F.col(spec.start).alias("start"),
+                          values.alias("values")), spec.start).alias("_next"))
+    same = (F.col("_next.start") == F.lit(load_date)) | F.col("_next.values").eqNullSafe(values)
+    matched = opened.join(first, F.col(spec.key) == F.col("_key"), "left") \
+        .withColumn(spec.surrogate, F.when(same, F.col("_next.key"))).select(*dim.columns)
+    new = dense_keys(matched.filter(F.col(spec.surrogate).isNull()).drop(spec.surrogate), order=spec.key,
+                     key=spec.surrogate, start=max(max_key(known, spec.surrogate), max_key(older, spec.surrogate)))
+    return older.unionByName(matched.filter(F.col(spec.surrogate).isNotNull())).unionByName(new)
+
+
 def _rows_up_to(load_date: dt.date, landed: dict[dt.date, int]) -> int:
     return sum(n for d, n in landed.items() if d <= load_date)
 
