@@ -72,17 +72,14 @@ def stream_snapshot_apply(spark: SparkSession, landing_dir: str, out_dir: str,
     return job.current()
 
 
-
-
-
 class FactLoad:
     """Run the warehouse load of each load date whose files arrived.
 
     The warehouse reads the landing folders as tables, so a load sees all
     extracts landed up to its date. When a file arrives after the load of its
-    date, the latest load runs again and takes the lines it has not seen; late
-    snapshot rows also redo the loads they belong to. Without new rows this is
-    a no-op.
+    date, the latest load runs again and takes the lines it could not load before;
+    late snapshot rows also change the dimensions from their load on. Without new
+    rows this is a no-op.
     """
 
     def __init__(self, warehouse: Warehouse):
