@@ -26,8 +26,8 @@ def bulk_load_roundtrip(spark: SparkSession, source_dir: str, fmt: str = "csv")
     for name in ROUNDTRIP_TABLES:
         original = read_landed(spark, source_dir, name)
         path = f"{run}/{name}"
-        land(original, path, fmt)
-        loaded = bulk_load(spark, path, LANDED_TABLES[name].schema, fmt)
+        line_breaks = land(original, path, fmt)
+        loaded = bulk_load(spark, path, LANDED_TABLES[name].schema, fmt, line_breaks)
         parts.append(roundtrip_report(name, original, loaded))
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -18,6 +18,7 @@ from dimkit.plans.store import (
     line_fact, rejected_lines,
 )
 from dimkit.session import new_run_dir
+from dimkit.sources.tables import write_partitioned
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,8 +49,7 @@ def load_line_fact(spark: SparkSession, star: Star, fact_dir: str, rejects_dir:
         if existing is not None:
             new_rows = new_rows.join(existing.select("invoice_line_id"), "invoice_line_id",
                                      "left_anti")
-        (new_rows.withColumn("year", year_of_key())
-                 .write.mode("append").partitionBy("year").parquet(fact_dir))
+        write_partitioned(new_rows.withColumn("year", year_of_key()), fact_dir, "year", mode="append")
         rejected_lines(resolved).write.mode("overwrite").parquet(rejects_dir)
     finally:
         resolved.unpersist()

@@ -48,6 +48,7 @@ from dimkit.plans.store import (
 )
 from dimkit.session import new_run_dir
 from dimkit.sources.catalog import INVOICE_LINE
+from dimkit.sources.tables import write_partitioned
 
 STEPS = ("date_dim", "time_dim", "customer_dim", "artist_dim", "sales_fact")
 DIMENSION_STEPS = ("customer_dim", "artist_dim")
@@ -266,11 +267,8 @@ class Warehouse:
         unread = self._unread_lines()
         # Both writes below read the resolved lines; keep them for the second.
         resolved = self._resolved(load_date).persist(StorageLevel.MEMORY_AND_DISK)
-        (resolved.filter(F.col("reason").isNull())
-                 .withColumn("loaded_on", F.lit(load_date))
-                 .select(*FACT_COLUMNS)
-                 .withColumn("year", year_of_key())
-                 .write.mode("overwrite").partitionBy("year").parquet(path("sales_fact")))
+        loaded = resolved.filter(F.col("reason").isNull()).withColumn("loaded_on", F.lit(load_date))
+        write_partitioned(loaded.select(*FACT_COLUMNS).withColumn("year", year_of_key()), path("sales_fact"), "year")
         (resolved.filter(F.col("reason").isNotNull())
                  .select(*INVOICE_LINE.columns, "reason")
                  .write.mode("overwrite").parquet(path("sales_fact_waiting")))

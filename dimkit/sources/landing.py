@@ -9,7 +9,10 @@ malformed record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -30,35 +33,49 @@ _CSV_OPTIONS = {
 }
 
 
-def land(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write rows to a landing folder as CSV or Parquet files."""
-    writer = df.write.mode("overwrite")
+def land(df: DataFrame, path: str, fmt: str = "csv") -> bool:
+    """Write rows to a landing folder as CSV or Parquet files.
+
+    Returns whether some text holds a line break, as seen while writing.
+    """
+    if fmt not in ("csv", "parquet"):
+        raise ValueError("landing format must be 'csv' or 'parquet'")
+    texts = [F.col(f.name).rlike("[\\r\\n]") for f in df.schema if isinstance(f.dataType, T.StringType)]
+    breaks = reduce(lambda a, b: a | b, [F.coalesce(t, F.lit(False)) for t in texts], F.lit(False))
+    seen = Observation()
+    writer = df.observe(seen, F.count_if(breaks).alias("breaks")).write.mode("overwrite")
     if fmt == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
-    elif fmt == "parquet":
-        writer.parquet(path)
     else:
-        raise ValueError("landing format must be 'csv' or 'parquet'")
+        writer.parquet(path)
+    return seen.get["breaks"] > 0
+
 
+def bulk_load(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv",
+              line_breaks: bool = True) -> DataFrame:
+    """Read a landing folder with the declared schema, failing on malformed records.
 
-def bulk_load(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
-    """Read a landing folder with the declared schema, failing on malformed records."""
+    Without line breaks inside its values, a large CSV file is split over many tasks.
+    """
     reader = spark.read.schema(schema)
     if fmt == "csv":
         read_opts = dict(_CSV_OPTIONS)
         read_opts.pop("quoteAll")
         read_opts["emptyValue"] = ""
         return (reader.options(**read_opts).option("mode", "FAILFAST")
-                .option("multiLine", "true").csv(path))
+                .option("multiLine", str(line_breaks).lower()).csv(path))
     return reader.parquet(path)
 
 
 def roundtrip_report(name: str, original: DataFrame, loaded: DataFrame) -> DataFrame:
     """rows_in, rows_out and the size of the multiset difference both ways."""
-    spark = original.sparkSession
-    rows_in = original.count()
-    rows_out = loaded.count()
-    mismatched = original.exceptAll(loaded).count() + loaded.exceptAll(original).count()
-    return spark.createDataFrame(
-        [(name, rows_in, rows_out, mismatched)],
-        "table_name string, rows_in long, rows_out long, mismatched long")
+    both = original.withColumns({"_in": F.lit(1), "_out": F.lit(0)}) \
+        .unionByName(loaded.withColumns({"_in": F.lit(0), "_out": F.lit(1)}))
+    per_row = both.groupBy(*original.columns).agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+
+    def total(column: F.Column | str) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return per_row.agg(total("_in").alias("rows_in"), total("_out").alias("rows_out"),
+                       total(F.abs(F.col("_in") - F.col("_out"))).alias("mismatched")) \
+                  .select(F.lit(name).alias("table_name"), "rows_in", "rows_out", "mismatched")

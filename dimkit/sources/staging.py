@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimkit.sources.catalog import DECLARED_LENGTHS, LANDED_TABLES, LandedTable, read_landed
 
@@ -26,39 +26,27 @@ def quarantine_reason(table: LandedTable) -> Column:
     return reason
 
 
-def stage_table(df: DataFrame, table: LandedTable, staging_dir: str,
-                quarantine_dir: str) -> DataFrame:
-    """Write accepted rows (partitioned by load) and quarantined rows with reason.
+def stage_table(df: DataFrame, table: LandedTable, path: str) -> DataFrame:
+    """Write an extract's accepted and quarantined rows in one pass; return counts per load.
 
-    Returns per-load counts read back from the two written tables.
+    Both are partitions of one table, ``accepted=true`` and ``accepted=false``, with
+    the load below them. Quarantined rows carry the reason.
     """
-    # Both writes read the checked rows; scan the extract once.
-    checked = df.withColumn("_reason", quarantine_reason(table)) \
-                .persist(StorageLevel.MEMORY_AND_DISK)
-    load = table.load_column
-    writer_cols = [load] if load else []
-    try:
-        (checked.filter(F.col("_reason").isNull()).drop("_reason")
-                .write.mode("overwrite").partitionBy(*writer_cols).parquet(staging_dir))
-        (checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-                .write.mode("overwrite").parquet(quarantine_dir))
-    finally:
-        checked.unpersist()
-    spark = df.sparkSession
-    load_col = F.col(load) if load else F.lit(None).cast("date")
-    accepted = (spark.read.parquet(staging_dir).groupBy(load_col.alias("load_date"))
-                .agg(F.count(F.lit(1)).alias("rows_accepted")))
-    rejected = (spark.read.parquet(quarantine_dir).groupBy(load_col.alias("load_date"))
-                .agg(F.count(F.lit(1)).alias("rows_quarantined")))
-    joined = accepted.join(rejected, accepted["load_date"].eqNullSafe(rejected["load_date"]),
-                           "full_outer")
-    acc = F.coalesce(F.col("rows_accepted"), F.lit(0)).cast("long")
-    rej = F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("long")
-    return joined.select(F.lit(table.name).alias("table_name"),
-                         F.coalesce(accepted["load_date"], rejected["load_date"])
-                         .alias("load_date"),
-                         (acc + rej).alias("rows_read"), acc.alias("rows_accepted"),
-                         rej.alias("rows_quarantined"))
+    load = [table.load_column] if table.load_column else []
+    df.withColumn("reason", quarantine_reason(table)).withColumn("accepted", F.col("reason").isNull()) \
+      .write.mode("overwrite").partitionBy("accepted", *load).parquet(path)
+    load_date = F.col(table.load_column) if load else F.lit(None).cast("date")
+    return read_staged(df.sparkSession, path, table).groupBy(load_date.alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if("accepted").alias("rows_accepted"),
+        F.count_if(~F.col("accepted")).alias("rows_quarantined")) \
+        .select(F.lit(table.name).alias("table_name"), "load_date", "rows_read", "rows_accepted", "rows_quarantined")
+
+
+def read_staged(spark: SparkSession, path: str, table: LandedTable) -> DataFrame:
+    """A staged table with its declared types, reason and accepted; also one without any rows."""
+    schema = T.StructType([*table.schema.fields, T.StructField("reason", T.StringType()),
+                           T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def staging_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -67,6 +55,5 @@ def staging_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFr
     parts = []
     for name, table in LANDED_TABLES.items():
         df = read_landed(spark, source_dir, name)
-        parts.append(stage_table(df, table, f"{out_dir}/staging/{name}",
-                                 f"{out_dir}/quarantine/{name}"))
+        parts.append(stage_table(df, table, f"{out_dir}/{name}"))
     return reduce(lambda a, b: a.unionByName(b), parts)
