@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.calendar import day_of, in_calendar
 from dimkit.operators.keys import max_key
-from dimkit.operators.scd2 import Scd2Spec, default_loaded_at, open_versions, prepare_staged
+from dimkit.operators.scd2 import Scd2Spec, open_versions, prepare_staged
 from dimkit.plans.store import (
     CALENDAR_DAYS, CALENDAR_FIRST_DAY, CUSTOMER_SPEC, STAR_SQL_CTES, Landed, staged_customers,
 )
@@ -77,7 +77,7 @@ class InferringWarehouse(Warehouse):
         empty = {c: F.lit(None).cast(known.schema[c].dataType)
                  for c in (*CUSTOMER_SPEC.attributes, CUSTOMER_SPEC.hash_column)}
         rows = unknown.withColumns(empty).withColumn("is_inferred", F.lit("Y"))
-        open_versions(rows, self.customer_spec, load_date, self.source_id, default_loaded_at(load_date),
+        open_versions(rows, self.customer_spec, load_date, self.source_id, self.loaded_at(load_date),
                       max_key(known, "customer_key")) \
             .write.mode("overwrite").parquet(self._run_path("placeholders", load_date, "placeholders"))
 

@@ -30,6 +30,7 @@ version keeps the key it has, and new ones are numbered after the largest key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -37,9 +38,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimkit.functions.calendar import ntz_literal
 from dimkit.operators.dedup import latest_per_key
 from dimkit.operators.keys import dense_keys, max_key
-from dimkit.operators.scd2 import Scd2Spec, apply_load, write_load
+from dimkit.operators.scd2 import Scd2Spec, apply_load, default_loaded_at, write_load
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, HEADER_COLUMNS, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock,
@@ -58,6 +60,9 @@ PROGRESS_SCHEMA = "load_date date, step string, landed_rows long"
 FACT_COLUMNS = ["invoice_line_id", "invoice_id", "customer_id", "customer_key", "artist_id",
                 "artist_key", "date_key", "line_amount", "total_sale_amt", "loaded_on"]
 
+# Where a stored row came from: its invoice in the source, and the time of its load.
+LINEAGE_COLUMNS = ["source_id", "date_to_warehouse"]
+
 # The stored fact; given explicitly so that a load that appended no rows still
 # reads as an empty table.
 FACT_SCHEMA = T.StructType([
@@ -66,7 +71,8 @@ FACT_SCHEMA = T.StructType([
     T.StructField("artist_id", T.LongType()), T.StructField("artist_key", T.LongType()),
     T.StructField("date_key", T.IntegerType()), T.StructField("line_amount", T.DecimalType(21, 2)),
     T.StructField("total_sale_amt", T.DecimalType(10, 2)),
-    T.StructField("loaded_on", T.DateType()), T.StructField("year", T.IntegerType()),
+    T.StructField("loaded_on", T.DateType()), T.StructField("source_id", T.LongType()),
+    T.StructField("date_to_warehouse", T.TimestampNTZType()), T.StructField("year", T.IntegerType()),
 ])
 
 
@@ -80,17 +86,22 @@ class LoadStopped(Exception):
 
 
 class Warehouse:
-    """A star stored under one root folder, loaded one load date at a time."""
+    """A star stored under one root folder, loaded one load date at a time.
+
+    ``loaded_at`` gives the load time that all rows of a load date are stamped with,
+    in whichever run they are written.
+    """
 
     steps = STEPS
     customer_spec = CUSTOMER_SPEC
 
     def __init__(self, spark: SparkSession, root: str, landed: Landed,
-                 source_id: str = SOURCE_TAG):
+                 source_id: str = SOURCE_TAG, loaded_at: Callable[[dt.date], dt.datetime] = default_loaded_at):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landed = landed
         self.source_id = source_id
+        self.loaded_at = loaded_at
         self._done: dict[tuple[dt.date, str], list[int]] | None = None
 
     # --- progress ---------------------------------------------------------------
@@ -134,14 +145,14 @@ class Warehouse:
         return [self._run_path(table, d, "sales_fact", run) for d in self.completed_loads("sales_fact")
                 for run in range(len(self.progress()[d, "sales_fact"]))]
 
-    def fact(self, before: dt.date | None = None) -> DataFrame | None:
-        """Stored fact rows, optionally only those loaded before a date."""
+    def fact(self, before: dt.date | None = None, lineage: bool = False) -> DataFrame | None:
+        """Stored fact rows, optionally only those loaded before a date, or with their lineage columns."""
         runs = self._fact_runs("sales_fact")
         if not runs:
             return None
         # Each folder is a table of its own, so that its year partitions are found.
         stored = self.spark.read.schema(FACT_SCHEMA).option("basePath", self._path("sales_fact")) \
-                     .parquet(*runs).select(*FACT_COLUMNS)
+                     .parquet(*runs).select(*FACT_COLUMNS, *(LINEAGE_COLUMNS if lineage else ()))
         return stored if before is None else stored.filter(F.col("loaded_on") < F.lit(before))
 
     def waiting_lines(self) -> DataFrame | None:
@@ -215,10 +226,12 @@ class Warehouse:
         previous, path = self._previous_dimension(name, load_date), self._run_path(name, load_date, name)
         completed = self.completed_loads(name)
         if not completed or completed[-1] < load_date:
-            write_load(previous, staged, spec, load_date, path, source_id=self.source_id)
+            write_load(previous, staged, spec, load_date, path, source_id=self.source_id,
+                       loaded_at=self.loaded_at(load_date))
             return
         # The load is done again, and its versions may have keys already.
-        result = apply_load(previous, staged, spec, load_date, source_id=self.source_id)
+        result = apply_load(previous, staged, spec, load_date, source_id=self.source_id,
+                            loaded_at=self.loaded_at(load_date))
         keep_keys(result, self.dimension(name, completed[-1]), spec, load_date) \
             .write.mode("overwrite").parquet(path)
 
@@ -267,8 +280,10 @@ class Warehouse:
         unread = self._unread_lines()
         # Both writes below read the resolved lines; keep them for the second.
         resolved = self._resolved(load_date).persist(StorageLevel.MEMORY_AND_DISK)
-        loaded = resolved.filter(F.col("reason").isNull()).withColumn("loaded_on", F.lit(load_date))
-        write_partitioned(loaded.select(*FACT_COLUMNS).withColumn("year", year_of_key()), path("sales_fact"), "year")
+        loaded = resolved.filter(F.col("reason").isNull()).withColumns({
+            "loaded_on": F.lit(load_date), "source_id": F.col("invoice_id"),
+            "date_to_warehouse": ntz_literal(self.loaded_at(load_date)), "year": year_of_key()})
+        write_partitioned(loaded.select(*FACT_SCHEMA.names), path("sales_fact"), "year")
         (resolved.filter(F.col("reason").isNotNull())
                  .select(*INVOICE_LINE.columns, "reason")
                  .write.mode("overwrite").parquet(path("sales_fact_waiting")))
