@@ -11,15 +11,20 @@ Two ways to compute a dimension, with the same result:
   one full outer join on the natural key (the incremental, per-load job);
 * ``backfill`` builds the history of many loads in one pass with window
   functions over each natural key's accepted rows (one shuffle on the key).
+
+A dimension kept load by load is stored as one folder per load. ``write_load``
+writes the versions current after the load and those that it closed, so closed
+versions are written once. ``read_dimension`` puts the folders together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,20 +203,33 @@ def apply_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
 
 def write_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec,
                load_date: dt.date | str, path: str, **options) -> None:
-    """Apply one load and write the resulting dimension to ``path``.
+    """Apply one load and write what it leaves current and what it closed to ``path``.
 
     The join of current versions with the staged rows is computed once and
-    cached while the key numbering and the write read it, then released.
+    cached while the key numbering and the writes read it, then released.
     """
     kept: list = []
     result = apply_load(dim, staged, spec, load_date, keep_join=kept, **options)
     try:
-        result.write.mode("overwrite").parquet(path)
+        write_versions(result, spec, load_date, path)
     finally:
         for df in kept:
             df.unpersist()
 
 
+def write_versions(dim: DataFrame, spec: Scd2Spec, load_date: dt.date | str, path: str) -> None:
+    """Write one load's folder from the dimension as the load left it."""
+    dim.filter(F.col(spec.flag) == "Y").write.mode("overwrite").parquet(f"{path}/current")
+    dim.filter((F.col(spec.flag) == "N") & (F.col(spec.end) == F.lit(_as_date(load_date)))) \
+       .write.mode("overwrite").parquet(f"{path}/closed")
+
+
+def read_dimension(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The dimension after the last of its loads, whose folders are given in date order."""
+    closed = spark.read.parquet(*[f"{folder}/closed" for folder in folders])
+    return closed.unionByName(spark.read.parquet(f"{folders[-1]}/current"))
+
+
 def open_versions(rows: DataFrame, spec: Scd2Spec, load_date: dt.date, source_id: str,
                   loaded_at: dt.datetime, start_key: int) -> DataFrame:
     """New current versions starting at ``load_date``, keyed after ``start_key``."""

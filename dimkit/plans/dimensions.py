@@ -1,10 +1,10 @@
 """Dimension jobs of the store warehouse and the queries over dimension history.
 
-The ``*_dim_scd2`` jobs apply the snapshots load by load, writing the whole
-dimension after each load to its own folder (``<dir>/load_date=YYYY-MM-DD``)
-and reading it back, so every load starts from stored data and no lineage
-grows across loads. Reports that only need the final history use the
-one-pass ``backfill`` plan instead, which gives the same rows.
+The ``*_dim_scd2`` jobs apply the snapshots load by load. Each writes the current
+versions and those it closed to its own folder (``<dir>/load_date=YYYY-MM-DD``),
+and the next load starts from what is stored, so no lineage grows across loads.
+Reports that only need the final history use the one-pass ``backfill`` plan
+instead, which gives the same rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dimkit.functions.hashing import row_hash as fingerprint
 from dimkit.operators.changes import merge_upsert
 from dimkit.operators.dedup import accept_snapshot, conflicting_keys, rejected_rows
 from dimkit.operators.keys import audit_columns
-from dimkit.operators.scd2 import Scd2Spec, as_of_versions, in_force, write_load
+from dimkit.operators.scd2 import Scd2Spec, as_of_versions, in_force, read_dimension, write_load
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, SOURCE_TAG, STAR_SQL_CTES, Landed, Star, staged_artists,
     staged_customers,
@@ -36,7 +36,7 @@ def load_dates(df: DataFrame, column: str = "load_date") -> list[dt.date]:
 
 def build_history(spark: SparkSession, snapshot: DataFrame, key: str, stage, spec: Scd2Spec,
                   out_dir: str, *, source_id: str = SOURCE_TAG) -> DataFrame:
-    """Apply every load of ``snapshot`` in date order, writing the dimension per load.
+    """Apply every load of ``snapshot`` in date order, writing its changes per load.
 
     ``stage`` turns snapshot rows into accepted rows in dimension names.
     Rows rejected at staging are written to ``<out_dir>_rejected``.
@@ -44,13 +44,13 @@ def build_history(spark: SparkSession, snapshot: DataFrame, key: str, stage, spe
     accepted, _ = stage(snapshot)
     rejected_rows(snapshot, key).write.mode("overwrite").parquet(f"{out_dir}_rejected")
     bad = conflicting_keys(snapshot, key) if spec.expire_missing else None
-    dim = None
+    dim, folders = None, []
     for d in load_dates(snapshot):
         staged = accepted.filter(F.col("load_date") == F.lit(d)).drop("load_date")
         rejected = bad.filter(F.col("load_date") == F.lit(d)) if bad is not None else None
-        path = f"{out_dir}/load_date={d.isoformat()}"
-        write_load(dim, staged, spec, d, path, source_id=source_id, rejected_keys=rejected)
-        dim = spark.read.parquet(path)
+        folders.append(f"{out_dir}/load_date={d.isoformat()}")
+        write_load(dim, staged, spec, d, folders[-1], source_id=source_id, rejected_keys=rejected)
+        dim = read_dimension(spark, folders)
     return dim
 
 

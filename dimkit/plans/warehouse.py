@@ -3,9 +3,9 @@
 Folder layout under the warehouse root:
 
 * ``date_dim``, ``time_dim``: overwritten by every run;
-* ``customer_dim/load_date=D/run=R``, ``artist_dim/load_date=D/run=R``: the whole
-  dimension after load D, computed from that of the load before and the
-  snapshot of D; the last run counts;
+* ``customer_dim/load_date=D/run=R``, ``artist_dim/load_date=D/run=R``: the versions
+  current after load D, and those that it closed; the last run counts. The
+  dimension is made of the current versions of its last load and what all loads closed;
 * ``sales_fact/load_date=D/run=R``: lines first loaded then, partitioned by sale
   year inside; a line id that is already stored is skipped;
 * ``sales_fact_waiting/load_date=D/run=R``: all lines that could not be resolved so
@@ -41,7 +41,9 @@ from pyspark.sql import types as T
 from dimkit.functions.calendar import ntz_literal
 from dimkit.operators.dedup import latest_per_key
 from dimkit.operators.keys import dense_keys, max_key
-from dimkit.operators.scd2 import Scd2Spec, apply_load, default_loaded_at, write_load
+from dimkit.operators.scd2 import (
+    Scd2Spec, apply_load, default_loaded_at, read_dimension, write_load, write_versions,
+)
 from dimkit.plans.sales import read_if_exists, year_of_key
 from dimkit.plans.store import (
     ARTIST_SPEC, CUSTOMER_SPEC, HEADER_COLUMNS, SOURCE_TAG, STAR_SQL_CTES, Landed, calendar, clock,
@@ -133,8 +135,8 @@ class Warehouse:
     # --- reading stored tables ------------------------------------------------------
     def dimension(self, name: str, load_date: dt.date) -> DataFrame:
         """A dimension as the load of a date left it."""
-        last = len(self.progress()[load_date, name]) - 1
-        return self.spark.read.parquet(self._run_path(name, load_date, name, last))
+        return read_dimension(self.spark, [self._run_path(name, d, name, len(self.progress()[d, name]) - 1)
+                                           for d in self.completed_loads(name) if d <= load_date])
 
     def _previous_dimension(self, name: str, load_date: dt.date) -> DataFrame | None:
         earlier = [d for d in self.completed_loads(name) if d < load_date]
@@ -232,8 +234,8 @@ class Warehouse:
         # The load is done again, and its versions may have keys already.
         result = apply_load(previous, staged, spec, load_date, source_id=self.source_id,
                             loaded_at=self.loaded_at(load_date))
-        keep_keys(result, self.dimension(name, completed[-1]), spec, load_date) \
-            .write.mode("overwrite").parquet(path)
+        keyed = keep_keys(result, self.dimension(name, completed[-1]), spec, load_date)
+        write_versions(keyed, spec, load_date, path)
 
     def _staged(self, accepted: DataFrame, load_date: dt.date) -> DataFrame:
         return accepted.filter(F.col("load_date") == F.lit(load_date)).drop("load_date")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.operators.scd2 import write_load
+from dimkit.operators.scd2 import read_dimension, write_load
 from dimkit.plans.sales import read_if_exists
 from dimkit.plans.store import CUSTOMER_SPEC, SOURCE_TAG, Landed, staged_customers
 from dimkit.plans.warehouse import Warehouse
@@ -41,18 +41,18 @@ class SnapshotApply:
         done = read_if_exists(self.spark, f"{self.out_dir}/_applied")
         return sorted(r["load_date"] for r in done.collect()) if done is not None else []
 
-    def dimension(self, load_date: dt.date) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/dim/load_date={load_date.isoformat()}")
+    def _folder(self, load_date: dt.date) -> str:
+        return f"{self.out_dir}/dim/load_date={load_date.isoformat()}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         dates, applied = _batch_dates(batch, "load_date"), self.applied()
         landed = self.spark.read.schema(CUSTOMER_SNAPSHOT.schema).parquet(self.landing_dir)
         for d in sorted({*dates, *[a for a in applied if dates and a > dates[0]]}):
             accepted, _ = staged_customers(landed.filter(F.col("load_date") == F.lit(d)))
-            earlier = [a for a in applied if a < d]
-            previous = self.dimension(earlier[-1]) if earlier else None
+            earlier = [self._folder(a) for a in applied if a < d]
+            previous = read_dimension(self.spark, earlier) if earlier else None
             write_load(previous, accepted.drop("load_date"), CUSTOMER_SPEC, d,
-                       f"{self.out_dir}/dim/load_date={d.isoformat()}", source_id=self.source_id)
+                       self._folder(d), source_id=self.source_id)
             if d not in applied:
                 self.spark.createDataFrame([(d,)], "load_date date").write.mode("append") \
                     .parquet(f"{self.out_dir}/_applied")
@@ -60,7 +60,7 @@ class SnapshotApply:
 
     def current(self) -> DataFrame | None:
         applied = self.applied()
-        return self.dimension(applied[-1]) if applied else None
+        return read_dimension(self.spark, [self._folder(d) for d in applied]) if applied else None
 
 
 def stream_snapshot_apply(spark: SparkSession, landing_dir: str, out_dir: str,

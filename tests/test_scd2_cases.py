@@ -16,7 +16,7 @@ from dimkit.operators.changes import change_detect, merge_upsert
 from dimkit.operators.generate import date_dim, time_dim
 from dimkit.operators.keys import audit_columns, dense_keys
 from dimkit.operators.ranking import global_positions, top_k_per_group
-from dimkit.operators.scd2 import Scd2Spec, apply_load, backfill, point_in_time
+from dimkit.operators.scd2 import Scd2Spec, apply_load, backfill, point_in_time, read_dimension, write_load
 
 SPEC = Scd2Spec(key="id", tracked=("name",), carried=("rep",), surrogate="sk", flag="cur")
 D1, D2, D3 = dt.date(2021, 1, 1), dt.date(2022, 1, 1), dt.date(2023, 1, 1)
@@ -227,3 +227,14 @@ def test_incremental_equals_backfill_and_history_is_sound(spark, sequence):
     again = apply_load(dim, staged(spark, [(k, v, 0) for k, v in sorted(sequence[-1].items())]),
                        SPEC, days[-1])
     assert rows_of(again) == rows_of(dim)
+
+
+def test_each_closed_version_is_written_once(spark, tmp_path):
+    loads = {D1: [(1, "a", 1), (2, "a", 1)], D2: [(1, "b", 1), (2, "a", 1)], D3: [(1, "c", 1), (2, "a", 1)]}
+    folders, dim, plain = [], None, None
+    for day, rows in loads.items():
+        folders.append(str(tmp_path / day.isoformat()))
+        write_load(dim, staged(spark, rows), SPEC, day, folders[-1])
+        dim, plain = read_dimension(spark, folders), apply_load(plain, staged(spark, rows), SPEC, day).checkpoint()
+        assert sorted(map(tuple, dim.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert [spark.read.parquet(f"{folder}/closed").count() for folder in folders] == [0, 1, 1]
