@@ -165,6 +165,24 @@ def line_amount() -> F.Column:
     return (F.col("unit_price") * F.col("quantity")).alias("line_amount")
 
 
+# A key with a large share of all rows is spread over so many tasks when it is looked up.
+SPREAD = 16
+
+
+def spread_lookup(rows: DataFrame, key: str, by: str, table: DataFrame, table_key: str,
+                  where: F.Column | bool = True) -> DataFrame:
+    """Left join of ``rows`` with the row of ``table`` that has their key and meets ``where``.
+
+    The rows of one key are dealt over ``SPREAD`` parts by the hash of ``by``, and
+    each part finds its own copy of the key's row, so no task gets a frequent key whole.
+    """
+    part = F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part) \
+        .join(copies, (F.col(key) == F.col(table_key)) & (F.col("_part") == F.col("_copy")) & where, "left") \
+        .drop("_part", "_copy")
+
+
 REJECT_REASONS = ("no_header", "no_customer", "bad_date", "no_track", "no_album", "no_artist")
 
 
@@ -197,7 +215,7 @@ def resolved_headers(invoice_headers: DataFrame, customers: DataFrame) -> DataFr
         F.col("invoice_id").alias("h_invoice_id"), F.col("customer_id").alias("h_customer_id"),
         F.col("invoice_date").alias("h_invoice_date"), F.col("total").alias("h_total"),
         F.lit(True).alias("h_present"))
-    return (h.join(cur, F.col("h_customer_id") == F.col("_c_customer_id"), "left")
+    return (spread_lookup(h, "h_customer_id", "h_invoice_id", cur, "_c_customer_id")
              .drop("_c_customer_id")
              .withColumn("h_date_ok", in_calendar(day_of("h_invoice_date"),
                                                   CALENDAR_FIRST_DAY, CALENDAR_DAYS)))
@@ -208,15 +226,13 @@ def resolve_lines(line_rows: DataFrame, invoice_headers: DataFrame, track: DataF
     """Every line with its resolved keys and the first reason it fails, if any.
 
     Left joins only, so each line appears once whatever it resolves to: first
-    the header (shuffle join on invoice_id), then the track bridge (broadcast
-    when adaptive execution finds it small; the hot track's partition is
-    split by skew-join handling otherwise).
+    the header (shuffle join on invoice_id), then the track bridge, with the
+    lines of a hot track spread over several tasks.
     """
     rh = resolved_headers(invoice_headers, customers)
     bridge = track_bridge(track, album, artists)
-    j = (line_rows.join(rh, F.col("invoice_id") == F.col("h_invoice_id"), "left")
-                  .join(bridge.withColumnRenamed("track_id", "_b_track_id"),
-                        F.col("track_id") == F.col("_b_track_id"), "left"))
+    j = spread_lookup(line_rows.join(rh, F.col("invoice_id") == F.col("h_invoice_id"), "left"),
+                      "track_id", "invoice_line_id", bridge.withColumnRenamed("track_id", "_b_track_id"), "_b_track_id")
     reason = (F.when(F.col("h_present").isNull(), "no_header")
                .when(F.col("h_has_customer").isNull(), "no_customer")
                .when(~F.col("h_date_ok"), "bad_date")
