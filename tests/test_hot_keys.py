@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dimkit.plans.products import sales_wide
 from dimkit.plans.store import Star
 from dimkit.sources.catalog import LANDED_TABLES, table_path
 
@@ -53,3 +54,10 @@ def largest_task(rows):
 def test_fact_spreads_a_hot_track(spark, one_track, plain_joins):
     fact = Star(spark, one_track, keyed=False).fact_lines
     assert fact.count() == LINES and largest_task(fact) < LINES / 2
+
+
+def test_wide_sales_spread_a_hot_artist_and_keep_the_names_of_the_day(spark, one_track, plain_joins):
+    wide = sales_wide(Star(spark, one_track, keyed=False))
+    assert largest_task(wide) < LINES / 2
+    got = {tuple(r) for r in wide.select(F.year("month"), "artist_name", "track_name", "city").distinct().collect()}
+    assert got == {(2020, None, "S", None), (2021, "A", "S", "Oslo"), (2022, "B", "S", "Oslo")}
