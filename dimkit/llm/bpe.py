@@ -10,15 +10,21 @@ window's tokens replace those between the two.
 The result is exact. BPE leaves two adjacent tokens apart only if it does so
 wherever they meet, and after such a join any two adjacent tokens have met in
 text that was encoded as one.
+
+Where a tokenizer drops blanks and never looks across them (see ``splits_at_blanks``),
+a text's tokens are those of its words, one after the other. Each word is then
+encoded once and remembered, since texts repeat most of their words.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +42,12 @@ PART_CHARS = 16_384
 WINDOW_CHARS = 64
 # Text encoded at once: until its ids are read, a token takes a hundred times its bytes.
 ENCODED_BYTES = 1 << 18
+# A text is cut into words over stretches of about this many characters.
+STRETCH_CHARS = 1 << 16
+# A task remembers words of about this many characters, and as many met before them.
+REMEMBERED_CHARS = 1 << 21
+# Patterns of word parts that match no blank.
+WORD_PARTS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 # (id, start, end) of each token, in characters of the whole text.
 Tokens = np.ndarray
@@ -149,6 +161,76 @@ def load(content: str) -> Tokenizer:
     return tokenizer
 
 
+def splits_at_blanks(content: str) -> bool:
+    """Whether a text is encoded and decoded like its words, one after the other.
+
+    False for tokenizers that are not known to do so.
+    """
+    def steps(part: dict | None, name: str) -> list[dict]:
+        return part[name] if part and part["type"] == "Sequence" else [part] if part else []
+
+    rules = json.loads(content)
+    first, *rest = steps(rules["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    return (first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]
+            and first["pattern"].get("Regex") in WORD_PARTS
+            and all(step["type"] == "ByteLevel" for step in rest)
+            and all(step["type"] in ("NFC", "Lowercase")
+                    or step["type"] == "Replace" and step["pattern"] == {"Regex": r"\s+"} and step["content"] == " "
+                    for step in steps(rules["normalizer"], "normalizers"))
+            and rules["model"]["type"] == "BPE" and not rules["model"]["dropout"]
+            and not rules["post_processor"] and not rules["decoder"]
+            and not any(c.isspace() for token in rules["added_tokens"] for c in token["content"]))
+
+
+class WordEncoder:
+    """Encodes and decodes texts by their words, for a tokenizer that splits at blanks."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.tokens = np.full(max(vocabulary.values(), default=0) + 1, "", dtype=object)
+        self.tokens[list(vocabulary.values())] = list(vocabulary)
+        # Words met lately, and those met before them: frequent words stay.
+        self.ids: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, words: set[str]) -> None:
+        short = []
+        for word in words:
+            self.size += len(word)
+            if word in self.earlier:
+                self.ids[word] = self.earlier[word]
+            elif len(word) > PART_CHARS:
+                self.ids[word] = np.asarray(encode_long(self.tokenizer, word), dtype="<u4").tobytes()
+            else:
+                short.append(word)
+        for word, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):
+            self.ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a text."""
+        packed, start = [], 0
+        while start < len(text):
+            end = text.find(" ", start + STRETCH_CHARS)
+            end = len(text) if end < 0 else end
+            words = text[start:end].replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            start = end
+            if self.size > REMEMBERED_CHARS:
+                self.ids, self.earlier, self.size = {}, self.ids, 0
+            if new := set(words).difference(self.ids):
+                self._learn(new)
+            packed.append(b"".join(map(self.ids.__getitem__, words)))
+        return b"".join(packed)
+
+    def decode(self, packed: bytes) -> str:
+        return " ".join(self.tokens[np.frombuffer(packed, dtype="<u4")].tolist())
+
+
+def _encoded_rows(ids: list[bytes], texts: list[str | None]) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["ids", "text"])
+
+
 def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
             decoded: str | None = None) -> DataFrame:
     """Add the column ``ids``: the tokens of ``text`` as little-endian unsigned 32-bit integers.
@@ -159,12 +241,22 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids
     another pass. Columns that already have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    by_words = splits_at_blanks(tokenizer)
 
     @arrow_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())]))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load(shared.value)
+        words = WordEncoder(own) if by_words else None
         for texts in batches:
             packed, back = [], []
+            if words:
+                with _threads(False):
+                    for value in texts:
+                        packed.append(words.encode(value.as_py() or ""))
+                        back.append(words.decode(packed[-1]) if decoded else None)
+                yield _encoded_rows(packed, back)
+                give_back_memory()
+                continue
             for piece in pieces(pa.record_batch([texts], ["text"]), limit=ENCODED_BYTES):
                 values = [value or "" for value in piece.column(0).to_pylist()]
                 short = [value for value in values if len(value) <= PART_CHARS]
@@ -174,8 +266,7 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids
                     row = encode_long(own, value) if len(value) > PART_CHARS else next(found).ids
                     packed.append(np.asarray(row, dtype="<u4").tobytes())
                     back.append(own.decode(row, skip_special_tokens=False) if decoded else None)
-            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.string())],
-                                             ["ids", "text"])
+            yield _encoded_rows(packed, back)
             give_back_memory()
 
     rows = docs.withColumn(ids, encode(text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
@@ -24,6 +25,45 @@ def test_halves_join_exactly():
         assert bpe.encode_long(tokenizer, text, rng.choice([1, 5, 20]), 1) == want, text
 
 
+def test_words_are_encoded_once_and_like_whole_texts(monkeypatch):
+    monkeypatch.setattr(bpe, "STRETCH_CHARS", 20)
+    monkeypatch.setattr(bpe, "REMEMBERED_CHARS", 200)
+    content = bpe.tokenizer_json()
+    tokenizer = bpe.load(content)
+    assert bpe.splits_at_blanks(content)
+    encoder = bpe.WordEncoder(tokenizer)
+    rng = random.Random(7)
+    for _ in range(600):
+        parts = rng.sample([*PARTS, "\t", "\r\n", "\x1c", "\x85", "\u3000", " \u0301", "\u03a3"], 12)
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 60)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        packed = encoder.encode(text)
+        assert np.frombuffer(packed, "<u4").tolist() == want, text
+        assert encoder.decode(packed) == tokenizer.decode(want, skip_special_tokens=False), text
+
+    class Counting:
+        """The tokenizer, counting the texts that it encodes."""
+        texts = 0
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    counting = Counting()
+    bpe.WordEncoder(counting).encode("one two " * 1000)
+    assert counting.texts <= 3
+
+
+def test_blanks_within_tokens_are_seen():
+    rules = json.loads(bpe.tokenizer_json())
+    # A tokenizer that keeps the blank before a word.
+    rules["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    assert not bpe.splits_at_blanks(json.dumps(rules))
+
+
 def test_round_trip_of_a_table(spark):
     content = bpe.tokenizer_json()
     tokenizer = bpe.load(content)
