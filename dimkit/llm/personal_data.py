@@ -19,19 +19,22 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from dimkit.llm.boosting import BoostedTrees, fit_trees, safe_threshold
+from dimkit.llm.boosting import (
+    QUANTILES, Block, Blocks, BoostedTrees, fit_blocks, on_values, safe_threshold, to_bins, total,
+)
 from dimkit.llm.secrets import SPANS
-from dimkit.llm.steps import batchwise, hashed_sample, settled
+from dimkit.llm.steps import batchwise, settled
 from dimkit.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -51,13 +54,17 @@ CONTEXT = 30
 WRITTEN_AT = (" (at) ", "(at)", " [at] ", "[at]", " @ ")
 COUNTRY = re.compile(r"\+([0-9]{1,3}[ .-]+)?")
 
-# Trees are fitted on at most this many proposals; every fifth is kept for the threshold.
-SAMPLE = 20_000
+# Up to this many proposals are summed in one place, more of them where they are.
+TOGETHER = 20_000
+# Every fifth proposal is kept for the threshold.
+HELD_OUT = 5
 PRECISION = 0.98
 # What scores higher than this share of the examples may be personal data. Each fit leaves
 # that out of the counterexamples of the next.
 LEAST_LIKE = 0.02
 FITS = 3
+# Scores are counted in steps of this size, up to a limit on either side.
+SCORE_STEP, SCORE_LIMIT = 1 / 1024, 32
 
 _PROPOSALS = T.ArrayType(T.StructType([T.StructField("label", T.IntegerType()),
                                        T.StructField("features", T.ArrayType(T.FloatType()))]))
@@ -179,30 +186,82 @@ class Judge:
     threshold: float
 
 
-def learn_judge(docs: DataFrame, sample: int = SAMPLE) -> Judge | None:
-    """Fit trees on at most ``sample`` proposals of all texts, chosen by hash.
+def _in_blocks(known: DataFrame, edges: list[np.ndarray], together: int) -> Blocks:
+    """All described proposals; only few are brought together."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                yield pa.record_batch([
+                    pa.array([to_bins(rows, edges).astype(np.uint8).tobytes()]),
+                    pa.array([batch.column("label").to_numpy().astype(np.uint8).tobytes()]),
+                    pa.array([batch.column("held_out").to_numpy(zero_copy_only=False).tobytes()])],
+                    ["bins", "labels", "held_out"])
 
-    None if there are no examples, or no counterexamples.
+    def unpack(row: Row) -> Block:
+        labels = np.frombuffer(row.labels, np.uint8)
+        return Block(np.frombuffer(row.bins, np.uint8).reshape(len(labels), -1), labels.astype(float),
+                     np.frombuffer(row.held_out, bool), np.ones(len(labels), dtype=bool))
+
+    packed = known.mapInArrow(pack, "bins binary, labels binary, held_out binary")
+    if known.count() <= together:
+        return [unpack(row) for row in packed.collect()]
+    return packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _score_counts(trees: BoostedTrees) -> Callable[[Block], np.ndarray]:
+    """Rows per score: the examples, then those kept for the threshold by label."""
+    size = int(2 * SCORE_LIMIT / SCORE_STEP)
+
+    def work(block: Block) -> np.ndarray:
+        at = np.clip((trees.scores(block.bins) + SCORE_LIMIT) // SCORE_STEP, 0, size - 1).astype(np.int64)
+        ones, judged = block.labels == 1, block.held_out & block.sure
+        return np.stack([np.bincount(at[rows], minlength=size)
+                         for rows in (ones, judged & ~ones, judged & ones)])
+    return work
+
+
+def _without_likely(blocks: Blocks, trees: BoostedTrees, least: float) -> Blocks:
+    """The same rows; counterexamples that look like the examples are no longer sure."""
+    def mark(block: Block) -> Block:
+        return replace(block, sure=(block.labels == 1) | (trees.scores(block.bins) < least))
+
+    if isinstance(blocks, list):
+        return [mark(block) for block in blocks]
+    return blocks.map(mark).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def learn_judge(docs: DataFrame, together: int = TOGETHER) -> Judge | None:
+    """Fit trees on the proposals of all texts, each shape and context once.
+
+    Up to ``together`` of them are fitted on in one place; the result does not depend
+    on it. None if there are no examples, or no counterexamples.
     """
     work_root(docs.sparkSession)
     known = settled(docs.filter(F.col("text").isNotNull())
                     .select(F.explode(_described("text")).alias("p")).select("p.label", "p.features")
-                    .distinct())
-    rows = hashed_sample(known, sample, "features", "label").collect()
-    labels = np.array([row.label for row in rows], dtype=float)
-    held_out = np.arange(len(rows)) % 5 == 0
-    if labels.all() or not labels[~held_out].any():
+                    .distinct()
+                    .withColumn("held_out", F.xxhash64("features", "label") % HELD_OUT == 0))
+    kinds = {tuple(row) for row in known.select("label", "held_out").distinct().collect()}
+    if (1, False) not in kinds or not kinds & {(0, False), (0, True)}:
         return None
-    features = np.array([row.features for row in rows])
-    examples = labels == 1
-    least, scores = np.inf, np.zeros(len(rows))
-    for _ in range(FITS):
-        sure = examples | (scores < least)
-        trees = fit_trees(features[sure & ~held_out], labels[sure & ~held_out])
-        scores = trees.scores(features)
-        least = float(np.quantile(scores[examples], LEAST_LIKE))
-    judged = sure & held_out
-    return Judge(trees, max(least, safe_threshold(scores[judged], labels[judged], PRECISION)))
+    edges = [np.unique(cuts) for cuts in known.select(
+        *[F.percentile(F.col("features")[k], QUANTILES) for k in range(len(describe("", 0, 0)))]).first()]
+    every = blocks = _in_blocks(known, edges, together)
+    levels = np.arange(-SCORE_LIMIT, SCORE_LIMIT, SCORE_STEP)
+    for fit in range(FITS):
+        if fit:
+            blocks = _without_likely(every, trees, least)
+        trees = fit_blocks(blocks)
+        examples, *judged = total(blocks, _score_counts(trees))
+        least = float(levels[np.searchsorted(examples.cumsum(), LEAST_LIKE * examples.sum(), side="right")])
+        if fit and not isinstance(blocks, list):
+            blocks.unpersist()
+    if not isinstance(every, list):
+        every.unpersist()
+    label, level = np.nonzero(judged)
+    threshold = safe_threshold(levels[level], label, PRECISION, np.stack(judged)[label, level])
+    return Judge(on_values(trees, edges), max(least, threshold))
 
 
 def personal_spans(judge: Judge | None) -> Callable[[str], Column]:

@@ -83,6 +83,18 @@ def test_looser_forms_are_found_however_often_they_occur(spark):
     assert right >= 0.95 * len(found)
 
 
+def test_judge_learns_from_every_proposal_wherever_it_is(spark):
+    # Made-up texts: mostly part numbers, and a few addresses.
+    rng = random.Random(5)
+    texts = [f"part {'7' * rng.randint(7, 60)}{' x' * rng.randint(0, 9)} {rng.randint(1, 10 ** 9)} a" for _ in range(600)]
+    texts += [f"write to {'ab' * rng.randint(2, 9)}@site.example.org now" for _ in range(60)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    here, there = learn_judge(docs), learn_judge(docs, together=0)
+    assert (here.trees.features == there.trees.features).all()
+    assert np.allclose(here.trees.values, there.trees.values)
+    assert here.threshold == there.threshold
+
+
 def test_exact_formats_match_plain_regular_expressions():
     rng = random.Random(14)
     parts = ["1", "25", "255", "256", "0", "000", ".", ".", " ", "-", "+", "(", ")", "4111 1111 1111 1111",
