@@ -118,6 +118,8 @@ def fit_blocks(blocks: Blocks) -> BoostedTrees:
                 gains = left_pull ** 2 / (left_weight + 1) \
                     + (all_pull - left_pull) ** 2 / (rest + 1) - all_pull ** 2 / (all_weight + 1)
                 gains[(left_weight < LEAST_WEIGHT) | (rest < LEAST_WEIGHT)] = 0
+                # Features that split alike must tie, in whatever order their sums were added.
+                gains = gains.round(9)
                 model.values[tree, node] = RATE * all_pull / (all_weight + 1)
                 if gains.max() <= 1e-6:
                     continue

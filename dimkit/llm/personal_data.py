@@ -35,6 +35,7 @@ from dimkit.llm.boosting import (
 )
 from dimkit.llm.secrets import SPANS
 from dimkit.llm.steps import batchwise, settled
+from dimkit.operators.ranking import global_positions
 from dimkit.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -238,14 +239,16 @@ def learn_judge(docs: DataFrame, together: int = TOGETHER) -> Judge | None:
     on it. None if there are no examples, or no counterexamples.
     """
     work_root(docs.sparkSession)
-    known = settled(docs.filter(F.col("text").isNotNull())
+    found = settled(docs.filter(F.col("text").isNotNull())
                     .select(F.explode(_described("text")).alias("p")).select("p.label", "p.features")
-                    .distinct()
-                    .withColumn("held_out", F.xxhash64("features", "label") % HELD_OUT == 0))
+                    .distinct())
+    order = [F.xxhash64("features", "label"), F.col("features"), F.col("label")]
+    known = global_positions(found, order, "place") \
+        .select("label", "features", ((F.col("place") - 1) % HELD_OUT == 0).alias("held_out"))
     kinds = {tuple(row) for row in known.select("label", "held_out").distinct().collect()}
     if (1, False) not in kinds or not kinds & {(0, False), (0, True)}:
         return None
-    edges = [np.unique(cuts) for cuts in known.select(
+    edges = [np.unique(cuts) for cuts in known.filter(~F.col("held_out")).select(
         *[F.percentile(F.col("features")[k], QUANTILES) for k in range(len(describe("", 0, 0)))]).first()]
     every = blocks = _in_blocks(known, edges, together)
     levels = np.arange(-SCORE_LIMIT, SCORE_LIMIT, SCORE_STEP)
@@ -254,7 +257,10 @@ def learn_judge(docs: DataFrame, together: int = TOGETHER) -> Judge | None:
             blocks = _without_likely(every, trees, least)
         trees = fit_blocks(blocks)
         examples, *judged = total(blocks, _score_counts(trees))
-        least = float(levels[np.searchsorted(examples.cumsum(), LEAST_LIKE * examples.sum(), side="right")])
+        # The quantile lies between the scores of two neighbours in order.
+        place = LEAST_LIKE * (examples.sum() - 1)
+        below, above = levels[np.searchsorted(examples.cumsum(), [np.floor(place), np.ceil(place)], side="right")]
+        least = float(below + place % 1 * (above - below))
         if fit and not isinstance(blocks, list):
             blocks.unpersist()
     if not isinstance(every, list):
