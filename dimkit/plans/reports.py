@@ -104,27 +104,26 @@ def running_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.sum("revenue").over(ytd).alias("ytd_revenue"))
 
 
-def _genre_months(star: Star) -> DataFrame:
-    f = star.fact_with_dates()
-    g = star.landed.genre.select("genre_id", F.col("name").alias("genre_name"))
-    return f.join(g, "genre_id", "left")
+def _with_genre_names(per: DataFrame, star: Star) -> DataFrame:
+    """Sums per genre with its name. Summing lines by name as well would sort them all."""
+    return per.join(star.landed.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left")
 
 
 def sales_by_genre_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and units per genre, reached through the track."""
-    f = _genre_months(Star(spark, source_dir, keyed=False))
-    return f.groupBy(F.col("first_day_of_month").alias("month"), "genre_id").agg(
-        F.max("genre_name").alias("genre_name"),
+    star = Star(spark, source_dir, keyed=False)
+    per = star.fact_with_dates().groupBy(F.col("first_day_of_month").alias("month"), "genre_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("line_amount").alias("revenue"))
+    return _with_genre_names(per, star).select("month", "genre_id", "genre_name", "lines", "units", "revenue")
 
 
 def genre_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue growth per genre against the previous calendar year."""
-    f = _genre_months(Star(spark, source_dir, keyed=False))
-    yearly = f.groupBy("genre_id", "year_num").agg(
-        F.max("genre_name").alias("genre_name"), F.sum("line_amount").alias("revenue"))
+    star = Star(spark, source_dir, keyed=False)
+    yearly = _with_genre_names(star.fact_with_dates().groupBy("genre_id", "year_num").agg(
+        F.sum("line_amount").alias("revenue")), star)
     w = Window.partitionBy("genre_id").orderBy("year_num")
     prior = F.when(F.lag("year_num").over(w) == F.col("year_num") - 1, F.lag("revenue").over(w))
     out = yearly.withColumn("prior_revenue", prior)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from dimkit.plans import reports as r
@@ -54,3 +56,10 @@ def test_calendar_rollup_keeps_all_revenue(spark, sf_odd):
     total = Star(spark, sf_odd).fact.agg(F.sum("line_amount")).first()[0]
     rolled = r.calendar_rollup_weekday(spark, sf_odd).agg(F.sum("revenue")).first()[0]
     assert total == rolled
+
+
+@pytest.mark.parametrize("job", [r.sales_by_genre_month, r.genre_year_over_year], ids=lambda job: job.__name__)
+def test_lines_are_not_sorted_to_sum_them_by_genre(spark, sf_odd, job):
+    plan = job(spark, sf_odd)._jdf.queryExecution().executedPlan().toString()
+    sums = re.findall(r"(\w+)\(keys=\[[^]]*\bgenre_id#[^]]*\], functions=\[[^]]*sum", plan)
+    assert sums and set(sums) == {"HashAggregate"}
