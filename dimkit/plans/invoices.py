@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.calendar import date_key, hour_minute_key
 from dimkit.plans.sales import read_if_exists, year_of_key
-from dimkit.plans.store import STAR_SQL_CTES, Star, line_amount, resolved_headers
+from dimkit.plans.store import STAR_SQL_CTES, Landed, Star, line_amount, resolved_headers
 from dimkit.session import new_run_dir
 from dimkit.sources.tables import write_partitioned
 
@@ -22,13 +22,13 @@ def line_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("line_total"))
 
 
-def resolve_invoices(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_invoices(landed: Landed, headers: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Every header with its keys and line totals, and the first reason it fails, if any.
 
     ``headers`` and ``lines`` hold one row per id. An invoice without lines has
     line_count 0 and no line_total.
     """
-    found = resolved_headers(headers, customers).withColumnRenamed("h_invoice_id", "invoice_id")
+    found = resolved_headers(landed, headers, customers).withColumnRenamed("h_invoice_id", "invoice_id")
     reason = F.when(F.col("h_has_customer").isNull(), "no_customer").when(~F.col("h_date_ok"), "bad_date")
     return found.join(line_totals(lines), "invoice_id", "left").select(
         "invoice_id", F.col("h_customer_id").alias("customer_id"), F.col("h_customer_key").alias("customer_key"),
@@ -44,7 +44,8 @@ def load_invoice_fact(spark: SparkSession, star: Star, fact_dir: str, rejects_di
     """
     stored = read_if_exists(spark, fact_dir)
     # The fact and the rejects are two filters of the same resolved headers.
-    resolved = resolve_invoices(star.headers, star.lines, star.customer_dim).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = resolve_invoices(star.landed, star.headers, star.lines, star.customer_dim) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new = resolved.filter(F.col("reason").isNull()).select(*INVOICE_FACT_COLUMNS)
         if stored is not None:

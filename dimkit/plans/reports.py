@@ -168,7 +168,7 @@ def top_tracks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     and artist, so a hot track is a single row in those joins.
     """
     star = Star(spark, source_dir, keyed=False)
-    sold = resolved_headers(star.headers, star.customer_dim) \
+    sold = resolved_headers(star.landed, star.headers, star.customer_dim) \
         .filter(F.col("h_has_customer") & F.col("h_date_ok"))
     known = track_bridge(star.landed.track, star.landed.album, star.artist_dim) \
         .filter(F.col("b_has_album") & F.col("b_has_artist"))

@@ -271,7 +271,7 @@ class Warehouse:
         """The candidates with the keys of the versions current after this load."""
         headers = latest_per_key(self.landed.invoice.filter(F.col("extract_date") <= F.lit(load_date))
                                  .select(*HEADER_COLUMNS), "invoice_id", "extract_date")
-        return resolve_lines(self._candidates(load_date), headers, self.landed.track, self.landed.album,
+        return resolve_lines(self.landed, self._candidates(load_date), headers,
                              self.dimension("customer_dim", load_date), self.dimension("artist_dim", load_date))
 
     def _step_sales_fact(self, load_date: dt.date) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimkit.plans.products import sales_wide
-from dimkit.plans.store import Star
+from dimkit.plans.store import SPREAD, Star, copied_for_parts, frequent_keys, spread_lookup
 from dimkit.sources.catalog import LANDED_TABLES, table_path
 
 LINES = 4000
@@ -61,3 +61,16 @@ def test_wide_sales_spread_a_hot_artist_and_keep_the_names_of_the_day(spark, one
     assert largest_task(wide) < LINES / 2
     got = {tuple(r) for r in wide.select(F.year("month"), "artist_name", "track_name", "city").distinct().collect()}
     assert got == {(2020, None, "S", None), (2021, "A", "S", "Oslo"), (2022, "B", "S", "Oslo")}
+
+
+def test_only_frequent_keys_are_copied_for_a_lookup(spark):
+    table = spark.range(5000).withColumn("name", F.concat(F.lit("n"), "id"))
+    rows = spark.range(20000).select(F.col("id").alias("row"), F.when(F.col("id") % 4 == 0, 7)
+                                     .when(F.col("id") % 4 == 1, F.lit(None)).otherwise(F.col("id") % 6000).alias("key"))
+    frequent = frequent_keys(rows, "key")
+    assert 7 in frequent and len(frequent) <= 100
+    assert copied_for_parts(table, "id", frequent).count() == 5000 + len(frequent) * (SPREAD - 1)
+    found = spread_lookup(rows, "key", "row", table, "id", frequent)
+    assert found.count() == 20000
+    assert found.filter(~F.col("name").eqNullSafe(F.when(F.col("key") < 5000, F.concat(F.lit("n"), "key")))).isEmpty()
+    assert frequent_keys(rows.limit(0), "key") == []
